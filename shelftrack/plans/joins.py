@@ -1,0 +1,23 @@
+"""Join helpers that keep broadcasts behind a proven size bound."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension (in rows) shipped whole to every executor.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Hint a broadcast of ``dim`` only after proving it has at most ``max_rows`` rows.
+
+    The bound is checked with a bounded count (``limit(max_rows + 1)``), so the
+    check itself never reads more than ``max_rows + 1`` rows. Use it on scans of
+    dimension tables, not on expensive derived frames: a larger input falls
+    back to a shuffle join, which adaptive execution may still turn into a
+    broadcast once it has measured the real size.
+    """
+    if dim.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(dim)
+    return dim
