@@ -75,16 +75,16 @@ def product_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    o = CrawlAnalysis.of(t.page_captures(spark, data_dir)).outcomes
+    o = CrawlAnalysis.of(t.page_captures(spark, data_dir), materialize=False).outcomes
     return o.select(*CAPTURE_KEY, "http_status", "n_cards", "outcome")
 
 
 def resolve_retries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return CrawlAnalysis.of(t.page_captures(spark, data_dir)).resolved
+    return CrawlAnalysis.of(t.page_captures(spark, data_dir), materialize=False).resolved
 
 
 def accepted_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return CrawlAnalysis.of(t.page_captures(spark, data_dir)).accepted
+    return CrawlAnalysis.of(t.page_captures(spark, data_dir), materialize=False).accepted
 
 
 def crawl_health_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,7 +46,7 @@ def _ingest(spark: SparkSession, data_dir: str, run_id: int | None, stale_after:
     run = _run(spark, data_dir, run_id)
     started = params.started_at(t.runs(spark, data_dir), run)
     return cy.ingest_listings(
-        t.categories(spark, data_dir), t.page_captures(spark, data_dir), run, started, stale_after, persist=False
+        t.categories(spark, data_dir), t.page_captures(spark, data_dir), run, started, stale_after
     )
 
 

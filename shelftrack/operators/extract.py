@@ -57,6 +57,19 @@ def parse_captures(captures: DataFrame) -> DataFrame:
     return captures.select(*[f.name for f in PAGE_CAPTURES.fields]).mapInArrow(_scan_batches, PARSED_CAPTURES)
 
 
+def spread(captures: DataFrame) -> DataFrame:
+    """Spread captures over every core before parsing when the scan yields fewer splits.
+
+    A large capture table already has many more splits than cores and is left
+    as it is (no shuffle of page bodies); a small one-file table is dealt out
+    round-robin so that parsing, the costly step, runs on all cores.
+    """
+    cores = captures.sparkSession.sparkContext.defaultParallelism
+    if captures.rdd.getNumPartitions() < cores:
+        return captures.repartition(cores)
+    return captures
+
+
 def distinct_parsed(parsed: DataFrame) -> DataFrame:
     """One parsed row per capture attempt.
 
@@ -84,7 +97,7 @@ def explode_cards(parsed: DataFrame) -> DataFrame:
 def extract_cards(captures: DataFrame) -> DataFrame:
     """Every card of every distinct capture with a page body, with its raw texts."""
     bodies = captures.where(F.col("html").isNotNull())
-    return explode_cards(distinct_parsed(parse_captures(bodies)))
+    return explode_cards(distinct_parsed(parse_captures(spread(bodies))))
 
 
 CARD_KEY = CAPTURE_KEY + ["pos"]

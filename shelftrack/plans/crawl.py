@@ -3,21 +3,29 @@
 ``CrawlAnalysis`` parses the given captures a single time. The page-level
 branch (outcomes, retries, accepted pages, how each category ended) works on
 small rows without cards; the card branch joins the parsed cards of accepted
-attempts only. Both branches start from the same deduplicated parse, whose
-shuffle Spark reuses within a query, and a job that runs several actions on
-the analysis can ``persist`` it.
+attempts only. Both branches read the same deduplicated parse, which is checkpointed
+to the shared checkpoint folder: page bodies are parsed exactly once per
+analysis, the lineage is cut there, and a lost executor costs a re-read of
+parsed cards rather than a re-parse.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftrack.operators import crawl_log as cl
-from shelftrack.operators.extract import card_records, distinct_parsed, explode_cards, staging_rows
+from shelftrack.operators.extract import (
+    card_records,
+    distinct_parsed,
+    explode_cards,
+    parse_captures,
+    spread,
+    staging_rows,
+)
+from shelftrack.sources.storage import checkpoint_root
 from shelftrack.schemas import CAPTURE_KEY
 
 
@@ -30,15 +38,17 @@ class CrawlAnalysis:
     accepted: DataFrame
 
     @classmethod
-    def of(cls, captures: DataFrame, persist: bool = False) -> "CrawlAnalysis":
-        return cls.from_parsed(cl.parse_captures(captures), persist)
+    def of(cls, captures: DataFrame, materialize: bool = True) -> "CrawlAnalysis":
+        """Parse ``captures`` once; ``materialize`` checkpoints the parsed rows eagerly."""
+        return cls.from_parsed(parse_captures(spread(captures)), materialize)
 
     @classmethod
-    def from_parsed(cls, parsed: DataFrame, persist: bool = False) -> "CrawlAnalysis":
+    def from_parsed(cls, parsed: DataFrame, materialize: bool = False) -> "CrawlAnalysis":
         """Analysis of already parsed captures (repeated attempts allowed)."""
         parsed = distinct_parsed(parsed)
-        if persist:
-            parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+        if materialize:
+            checkpoint_root(parsed.sparkSession)
+            parsed = parsed.checkpoint(eager=True)
         summaries = cl.page_summaries(parsed)
         outcomes = cl.page_outcomes(summaries)
         resolved = cl.resolve_retries(outcomes)
@@ -61,8 +71,6 @@ class CrawlAnalysis:
     def staging(self, categories: DataFrame) -> DataFrame:
         return staging_rows(card_records(self.accepted_cards()), categories)
 
-    def unpersist(self) -> None:
-        self.parsed.unpersist()
 
 
 def crawl_health_report(analysis: CrawlAnalysis) -> DataFrame:

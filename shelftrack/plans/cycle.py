@@ -20,7 +20,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,6 +86,9 @@ class StateStore:
     def staging(self, run_id: int) -> DataFrame:
         return self._read("staging", run_id, STAGING)
 
+    def catalog(self, run_id: int) -> DataFrame:
+        return self._read("catalog", run_id, CATALOG)
+
     def history(self) -> DataFrame:
         appended = self._complete("history")
         seed = self.seed.history.select(*PRICE_HISTORY.fieldNames())
@@ -132,7 +134,7 @@ def ingest_listings(
     run_id: int,
     started_at: datetime,
     stale_after: timedelta = cs.DEFAULT_STALE_AFTER,
-    persist: bool = True,
+    materialize: bool = True,
 ) -> IngestResult:
     """Turn one run's captures of all pending categories into sightings and statuses.
 
@@ -143,7 +145,7 @@ def ingest_listings(
     pending = cs.pending_categories(reset)
     pending_keys = broadcast_if_small(pending.select("category_idx"))
     run_captures = captures.where(F.col("run_id") == F.lit(run_id)).join(pending_keys, "category_idx", "left_semi")
-    analysis = CrawlAnalysis.of(run_captures, persist=persist)
+    analysis = CrawlAnalysis.of(run_captures, materialize=materialize)
     in_run = pending.select(F.lit(run_id).cast("long").alias("run_id"), "category_idx")
     ends = analysis.ends(in_run)
     staging = analysis.staging(categories)
@@ -170,29 +172,26 @@ def daily_cycle(
     storage.checkpoint_root(runs.sparkSession)
     started_at = run_start(runs, run_id)
     ing = ingest_listings(store.categories_before(run_id), captures, run_id, started_at, stale_after)
-    try:
-        store.write(ing.staging, "staging", run_id)
-        if stop_after == "staging":
-            raise StopRequested("staging")
-        categories_after = ing.categories_after.checkpoint()
-        gate = cs.publish_gate(categories_after).first()["gate"]
-        if gate:
-            staged = store.staging(run_id)
-            new_catalog = cat.catalog_upsert(
-                store.catalog_before(run_id), cat.latest_per_item(staged), started_at
-            )
-            store.write(new_catalog, "catalog", run_id)
-            if stop_after == "catalog":
-                raise StopRequested("catalog")
-            snapshot = cat.price_snapshot(store._read("catalog", run_id, CATALOG))
-            store.write(snapshot, "history", run_id)
-            if stop_after == "history":
-                raise StopRequested("history")
-        events = run_events(ing, run_id, gate)
-        store.write(events, "events", run_id)
-        store.write(categories_after, "categories", run_id)
-    finally:
-        ing.analysis.unpersist()
+    store.write(ing.staging, "staging", run_id)
+    if stop_after == "staging":
+        raise StopRequested("staging")
+    categories_after = ing.categories_after.checkpoint()
+    gate = cs.publish_gate(categories_after).first()["gate"]
+    if gate:
+        staged = store.staging(run_id)
+        new_catalog = cat.catalog_upsert(
+            store.catalog_before(run_id), cat.latest_per_item(staged), started_at
+        )
+        store.write(new_catalog, "catalog", run_id)
+        if stop_after == "catalog":
+            raise StopRequested("catalog")
+        snapshot = cat.price_snapshot(store.catalog(run_id))
+        store.write(snapshot, "history", run_id)
+        if stop_after == "history":
+            raise StopRequested("history")
+    events = run_events(ing, run_id, gate)
+    store.write(events, "events", run_id)
+    store.write(categories_after, "categories", run_id)
     return bool(gate)
 
 
@@ -228,7 +227,3 @@ def replay_all(store: StateStore, runs: DataFrame, captures: DataFrame, stale_af
 
 def empty(spark: SparkSession, schema) -> DataFrame:
     return spark.createDataFrame([], schema)
-
-
-def persist_small(df: DataFrame) -> DataFrame:
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
