@@ -95,22 +95,3 @@ def scan_page_captures(spark: SparkSession, path: str, fmt: str = "parquet") ->
     if fmt not in readers:
         raise ValueError(f"unknown capture format {fmt!r}")
     return readers[fmt](spark, path)
-
-
-def write_html_files(captures: DataFrame, root: str) -> None:
-    """Save page bodies as files under key-named folders, one body per capture key.
-
-    Uses Spark's text writer with the key columns as folder partitions, so
-    every task writes its own files; with an empty line separator each file
-    holds the body unchanged.
-    """
-    (
-        captures.where(F.col("html").isNotNull())
-        .select(*CAPTURE_KEY, "html")
-        .dropDuplicates(CAPTURE_KEY)
-        .repartition(*CAPTURE_KEY)
-        .write.mode("overwrite")
-        .partitionBy(*CAPTURE_KEY)
-        .option("lineSep", "")
-        .text(root)
-    )
