@@ -18,6 +18,7 @@ from shelftrack.operators import catalog as cat
 from shelftrack.operators import categories as cs
 from shelftrack.operators import crawl_log as cl
 from shelftrack.plans import cycle as cy
+from shelftrack.plans.replay import Replay
 from shelftrack.schemas import CATALOG, PRICE_HISTORY, STAGING
 from shelftrack.sources import storage
 from shelftrack.sources import tables as t
@@ -120,40 +121,27 @@ def replay_run(spark: SparkSession, data_dir: str, run_id: int | None = None,
     return store.current_catalog()
 
 
-def multi_run_replay(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Rebuild state from an empty catalog by replaying every captured run in order."""
+def multi_run_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the catalog from an empty one by replaying every captured run in order.
+
+    Computed in one pass over all runs (see :mod:`shelftrack.plans.replay`);
+    equal to applying the daily cycle run by run.
+    """
+    r = Replay(t.categories(spark, data_dir), t.runs(spark, data_dir), t.page_captures(spark, data_dir))
+    return r.final_catalog(cy.empty(spark, CATALOG))
+
+
+def multi_run_replay_stepwise(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The same rebuild applying the daily cycle run after run, writing every run's state."""
     store = open_store(spark, data_dir, "multi_run_replay", work_dir, empty_catalog=True)
     cy.replay_all(store, t.runs(spark, data_dir), t.page_captures(spark, data_dir))
     return store.current_catalog()
 
 
-def category_status_timeline(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Every category's status run by run through the replay of all captured runs."""
-    runs = t.runs(spark, data_dir)
-    store = open_store(spark, data_dir, "category_status_timeline", work_dir, empty_catalog=True)
-    applied = cy.replay_all(store, runs, t.page_captures(spark, data_dir))
-    parts = []
-    for r in applied:
-        started = params.started_at(runs, r)
-        before = cs.reset_stale_categories(store.categories_before(r), started, STALE).select(
-            "category_idx", (F.col("status") == cs.PENDING).alias("pending")
-        )
-        after = store.categories_after(r)
-        gate = bool(cs.publish_gate(after).first()["gate"])
-        parts.append(
-            after.join(before, "category_idx", "left")
-            .select(F.lit(r).cast("long").alias("run_id"), "category_idx",
-                    F.coalesce("pending", F.lit(False)).alias("pending"), "status", "updated_at",
-                    F.lit(gate).alias("gate"))
-        )
-    if not parts:
-        return spark.createDataFrame(
-            [], "run_id long, category_idx long, pending boolean, status int, updated_at timestamp_ntz, gate boolean"
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def category_status_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every category's pending flag, status and timestamp, and the gate, after each replayed run."""
+    r = Replay(t.categories(spark, data_dir), t.runs(spark, data_dir), t.page_captures(spark, data_dir))
+    return r.status_timeline()
 
 
 def catalog_upsert(spark: SparkSession, data_dir: str, run_id: int | None = None, written_at=None,

@@ -148,3 +148,15 @@ def test_cycle_replay_leaves_same_tables(spark, work_dir):
     statuses = {r.category_idx: r.status for r in store.categories_after(7).collect()}
     assert statuses == {1: 2, 2: 2}
     assert store.categories_after(7).where(F.col("category_idx") == 2).first().updated_at is not None
+
+
+def test_one_pass_replay_equals_run_by_run(spark, sf0001):
+    from compare import assert_same_rows, spark_rows
+    from shelftrack.jobs import cycle as jobs
+
+    stepwise = jobs.multi_run_replay_stepwise(spark, sf0001)
+    one_pass = jobs.multi_run_replay(spark, sf0001)
+    cols, got = spark_rows(one_pass)
+    _, expected = spark_rows(stepwise.select(*cols))
+    assert_same_rows(got, expected)
+    assert one_pass.groupBy("item_id").count().where(F.col("count") > 1).count() == 0
