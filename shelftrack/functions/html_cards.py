@@ -3,20 +3,22 @@
 This is the only per-row Python in the engine. It runs inside an Arrow batch
 function (see :func:`shelftrack.operators.extract.parse_captures`) and turns
 one page body into a list of raw cards; every conversion of the raw texts is
-done afterwards by native Spark expressions.
+done afterwards by native Spark expressions. Page bodies are most of the data,
+so the scanner tokenizes with a few compiled patterns and reads attributes
+only of the tags it needs (class of every element; all of a card's and an
+image's), rather than building a full parse of every tag.
 
 A card is any element whose class attribute holds the whole token
 ``baby-product-link``. Within a card the scanner collects the concatenated
 descendant text of the elements carrying the class tokens of the fields
 below, the card's own link and id attributes, and the ``src`` of each ``img``
 that is a direct child of an element with class token ``image``. Comments and
-the contents of ``script`` and ``style`` never yield cards (the standard
-library parser treats them as opaque). Entities in text and attribute values
-are decoded.
+the contents of ``script`` and ``style`` never yield cards (they are skipped
+as opaque text). Entities in text and attribute values are decoded.
 
-The standard library parser does no tree repair, so the scanner keeps its own
-element stack: void elements are never opened, an end tag closes every element
-opened after its match, and an end tag without a match is ignored. A few HTML
+The scanner does no HTML5 tree repair; it keeps its own element stack: void
+elements are never opened, an end tag closes every element opened after its
+match, and an end tag without a match is ignored. A few HTML
 rules for unclosed elements are applied (a new ``li``, ``dt``/``dd``, ``p`` or
 ``a`` closes an earlier open one); other misnested markup may be read
 differently from a browser.
@@ -25,7 +27,7 @@ differently from a browser.
 from __future__ import annotations
 
 import re
-from html.parser import HTMLParser
+from html import unescape
 
 CARD_CLASS = "baby-product-link"
 IMAGE_CLASS = "image"
@@ -70,6 +72,8 @@ _LIST_ITEM_BOUNDARY = frozenset(
 )
 _P_SCOPE_BOUNDARY = frozenset("applet button caption html marquee object table td template th".split())
 
+_IMPLIED_CLOSERS = _CLOSES_P | {"a"}
+
 _ASCII_WS = re.compile(r"[ \t\n\f\r]+")
 
 
@@ -105,11 +109,47 @@ class _Element:
         self.buffers: list[list[str]] = []
 
 
-class CardScanner(HTMLParser):
-    """Streaming scanner that collects the raw cards of one page body."""
+_MARKUP = re.compile(
+    r"""
+      <!--.*?(?:-->|\Z)                                   # comment
+    | <![^>]*>                                            # declaration
+    | <\?[^>]*>                                           # processing instruction
+    | </(?P<end>[a-zA-Z][^\s/>]*)[^>]*>                    # end tag
+    | <(?P<start>[a-zA-Z][^\s/>]*)(?P<attrs>(?:[^>"']|"[^"]*"|'[^']*')*)>   # start tag
+    """,
+    re.S | re.X,
+)
+_ATTR = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+)))?""")
+_CLASS_ATTR = re.compile(r"""(?:^|[\s/])class\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
+_RAW_TEXT = ("script", "style")
+
+
+def _attributes(raw: str) -> dict[str, str]:
+    """Attribute values by lower-cased name (first occurrence wins; no value gives '')."""
+    out: dict[str, str] = {}
+    for m in _ATTR.finditer(raw):
+        name = m.group(1).lower()
+        if name in out:
+            continue
+        value = m.group(2) if m.group(2) is not None else m.group(3) if m.group(3) is not None else m.group(4)
+        out[name] = "" if value is None else unescape(value)
+    return out
+
+
+def _classes(raw: str) -> frozenset[str]:
+    if "class" not in raw and "CLASS" not in raw.upper():
+        return frozenset()
+    m = _CLASS_ATTR.search(raw)
+    if m is None:
+        return frozenset()
+    value = next((g for g in m.groups() if g is not None), "")
+    return class_tokens(unescape(value))
+
+
+class CardScanner:
+    """Collects the raw cards of one page body in a single left-to-right scan."""
 
     def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
         self.stack: list[_Element] = []
         self.cards: list[_Card] = []
         self._active: list[list[str]] = []
@@ -141,55 +181,84 @@ class CardScanner(HTMLParser):
         elif tag == "a":
             self._close_nearest(frozenset({"a"}), frozenset())
 
-    # -- parser callbacks ----------------------------------------------
-    def handle_starttag(self, tag, attrs):
-        first: dict[str, str | None] = {}
-        for name, value in attrs:
-            if name not in first:
-                first[name] = "" if value is None else value
+    # -- tokens --------------------------------------------------------
+    def start(self, tag: str, raw_attrs: str) -> None:
         if tag == "img":
-            self._image(first)
+            self._image(raw_attrs)
         if tag in VOID_ELEMENTS:
             return
-        self._implicit_closes(tag)
-        el = _Element(tag, class_tokens(first.get("class")))
-        open_cards = [e.card for e in self.stack if e.card is not None]
-        for token, field in FIELD_CLASSES.items():
-            if token in el.classes:
-                for card in open_cards:
-                    buf: list[str] = []
-                    card.buffers[field].append(buf)
-                    el.buffers.append(buf)
-        if CARD_CLASS in el.classes:
-            el.card = _Card(first)
-            self.cards.append(el.card)
+        if tag in _IMPLIED_CLOSERS:
+            self._implicit_closes(tag)
+        el = _Element(tag, _classes(raw_attrs))
+        if el.classes:
+            open_cards = [e.card for e in self.stack if e.card is not None]
+            for token, field in FIELD_CLASSES.items():
+                if token in el.classes:
+                    for card in open_cards:
+                        buf: list[str] = []
+                        card.buffers[field].append(buf)
+                        el.buffers.append(buf)
+            if CARD_CLASS in el.classes:
+                el.card = _Card(_attributes(raw_attrs))
+                self.cards.append(el.card)
         self.stack.append(el)
         if el.buffers:
             self._active.extend(el.buffers)
 
-    def handle_startendtag(self, tag, attrs):
-        # A self-closing start tag on a non-void element still opens it in HTML.
-        self.handle_starttag(tag, attrs)
-
-    def handle_endtag(self, tag):
+    def end(self, tag: str) -> None:
         for i in range(len(self.stack) - 1, -1, -1):
             if self.stack[i].tag == tag:
                 self._pop_to(i)
                 return
 
-    def handle_data(self, data):
-        for buf in self._active:
-            buf.append(data)
+    def text(self, data: str, decode: bool = True) -> None:
+        if self._active and data:
+            if decode and "&" in data:
+                data = unescape(data)
+            for buf in self._active:
+                buf.append(data)
 
-    def _image(self, attrs: dict[str, str | None]) -> None:
+    def _image(self, raw_attrs: str) -> None:
         if not self.stack or IMAGE_CLASS not in self.stack[-1].classes:
             return
-        src = attrs.get("src")
+        holders = [el.card for el in self.stack[:-1] if el.card is not None]
+        if not holders:
+            return
+        src = _attributes(raw_attrs).get("src")
         # The image element must lie inside the card, so the card is a
         # strict ancestor of the img's parent.
-        for el in self.stack[:-1]:
-            if el.card is not None:
-                el.card.image_srcs.append(src)
+        for card in holders:
+            card.image_srcs.append(src)
+
+    def feed(self, doc: str) -> None:
+        pos, n = 0, len(doc)
+        while pos < n:
+            lt = doc.find("<", pos)
+            if lt < 0:
+                self.text(doc[pos:])
+                return
+            if lt > pos:
+                self.text(doc[pos:lt])
+            m = _MARKUP.match(doc, lt)
+            if m is None:
+                self.text("<")
+                pos = lt + 1
+                continue
+            pos = m.end()
+            if m.group("end") is not None:
+                self.end(m.group("end").lower())
+            elif m.group("start") is not None:
+                tag = m.group("start").lower()
+                self.start(tag, m.group("attrs"))
+                if tag in _RAW_TEXT:
+                    close = re.compile(rf"</{tag}[\s/>]", re.I).search(doc, pos)
+                    stop = close.start() if close else n
+                    self.text(doc[pos:stop], decode=False)
+                    if close is None:
+                        return
+                    pos = doc.find(">", close.start())
+                    pos = n if pos < 0 else pos + 1
+                    self.end(tag)
 
 
 def scan_cards(html: str | None) -> list[dict]:
@@ -198,5 +267,4 @@ def scan_cards(html: str | None) -> list[dict]:
         return []
     scanner = CardScanner()
     scanner.feed(html)
-    scanner.close()
     return [card.record() for card in scanner.cards]

@@ -117,3 +117,16 @@ def test_staging_rows_convert_and_order(spark):
     assert rows[0].category_code == rows[0].category == 300
     assert rows[0].review_count is None and rows[0].price == 1000.0
     assert rows[1].item_id is None and rows[1].price is None and rows[1].review_star is None
+
+
+def test_scanner_agrees_with_standard_parser_on_odd_pages(odd):
+    import duckdb
+
+    from reference_scanner import scan_cards as reference
+
+    bodies = duckdb.sql(
+        f"SELECT html FROM read_parquet('{odd}/page_captures.parquet') WHERE html IS NOT NULL"
+    ).fetchall()
+    assert bodies
+    for (body,) in bodies:
+        assert scan_cards(body) == reference(body)
