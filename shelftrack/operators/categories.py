@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelftrack.functions.text import MICROS_PER_HOUR, floor_div_micros, js_trim
 from shelftrack.plans.joins import broadcast_if_small
-from shelftrack.schemas import DONE, ERROR, PENDING, RUNNING
+from shelftrack.schemas import PENDING, RUNNING
 
 CATEGORY_COLUMNS = ["category_idx", "category_code", "name", "status", "updated_at"]
 DEFAULT_STALE_AFTER = timedelta(hours=24)
@@ -101,18 +101,3 @@ def category_name_lookup(catalog: DataFrame, categories: DataFrame) -> DataFrame
         broadcast_if_small(names), "category_code", "left"
     ).select("run_id", "idx", "item_id", "category_code", "category_idx", "name")
 
-
-__all__ = [
-    "DONE",
-    "ERROR",
-    "PENDING",
-    "RUNNING",
-    "category_name_lookup",
-    "category_status_counts",
-    "gate_blockers",
-    "next_category",
-    "pending_categories",
-    "publish_gate",
-    "reset_stale_categories",
-    "set_category_status",
-]

@@ -12,13 +12,11 @@ their shuffles stay cheap; windows are partitioned by run, category and page.
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelftrack.functions.text import floor_div_micros
-from shelftrack.operators.extract import distinct_parsed, parse_captures, with_card_stats
+from shelftrack.operators.extract import with_card_stats
 from shelftrack.plans.joins import broadcast_if_small
 from shelftrack.schemas import CAPTURE_KEY, DONE, ERROR, PAGE_CAPTURES, RUNNING
 
@@ -296,7 +294,3 @@ def late_captures(captures: DataFrame, runs: DataFrame) -> DataFrame:
             floor_div_micros(F.col("fetched_at"), F.col("next_started_at"), 1_000_000).alias("late_seconds"),
         )
     )
-
-
-def stamp(value: datetime | None) -> Column:
-    return F.lit(value).cast("timestamp_ntz")

@@ -160,6 +160,7 @@ def daily_cycle(
     run_id: int,
     stale_after: timedelta = cs.DEFAULT_STALE_AFTER,
     stop_after: str | None = None,
+    started_at: datetime | None = None,
 ) -> bool:
     """Apply one run to the store; returns whether the catalog was published.
 
@@ -168,9 +169,11 @@ def daily_cycle(
     snapshot tagged with the run; events; the category state last, which
     marks the run completed. ``stop_after`` (``"staging"``, ``"catalog"`` or
     ``"history"``) stops the run after that step, as a crash would.
+    ``started_at`` saves a lookup in ``runs`` when the caller knows it.
     """
     storage.checkpoint_root(runs.sparkSession)
-    started_at = run_start(runs, run_id)
+    if started_at is None:
+        started_at = run_start(runs, run_id)
     ing = ingest_listings(store.categories_before(run_id), captures, run_id, started_at, stale_after)
     store.write(ing.staging, "staging", run_id)
     if stop_after == "staging":
@@ -219,9 +222,9 @@ def replay_all(store: StateStore, runs: DataFrame, captures: DataFrame, stale_af
     """Apply every applicable run in order, skipping runs already completed."""
     applied, _ = applicable_runs(runs, captures)
     done = set(store.completed_runs())
-    for run_id, _ in applied:
+    for run_id, started in applied:
         if run_id not in done:
-            daily_cycle(store, runs, captures, run_id, stale_after)
+            daily_cycle(store, runs, captures, run_id, stale_after, started_at=started)
     return [r for r, _ in applied]
 
 

@@ -240,7 +240,7 @@ class CycleSink:
             if newest is not None and started < newest:
                 self.rejected.append(run_id)
                 continue
-            cy.daily_cycle(self.store, self.runs, self.captures, run_id)
+            cy.daily_cycle(self.store, self.runs, self.captures, run_id, started_at=started)
 
 
 def run_cycle_stream(spark: SparkSession, data_dir: str, store: cy.StateStore, runs: DataFrame,
