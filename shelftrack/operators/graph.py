@@ -1,11 +1,8 @@
 """Groups of items linked through shared product ids (connected components).
 
-Items and product ids form a bipartite graph with an edge for every card
-that shows both. Labels start as each item's own id and spread by minimum
-over the edges, item to product and back, until no label changes; the final
-label of a component is its smallest item id. Every round is two grouped
-aggregations and two joins on the (deduplicated) edge list, and each round's
-labels are checkpointed so the lineage stays one round deep.
+Every item is linked to the smallest item id that shares one of its product
+ids; the components of those links are the groups, named by their smallest
+item id.
 """
 
 from __future__ import annotations
@@ -13,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelftrack.sources.storage import checkpoint_root
+from shelftrack.operators.components import connected_components
 
 
 def item_product_edges(cards: DataFrame) -> DataFrame:
@@ -25,23 +22,9 @@ def item_product_edges(cards: DataFrame) -> DataFrame:
 
 def connected_items(edges: DataFrame) -> DataFrame:
     """``item_id, group_id`` with ``group_id`` the smallest item id of the component."""
-    checkpoint_root(edges.sparkSession)
-    edges = edges.checkpoint()
-    labels = edges.select("item_id").distinct().withColumn("label", F.col("item_id")).checkpoint()
-    while True:
-        product_label = edges.join(labels, "item_id").groupBy("product_id").agg(F.min("label").alias("label"))
-        offered = edges.join(product_label, "product_id").groupBy("item_id").agg(F.min("label").alias("offer"))
-        updated = (
-            labels.join(offered, "item_id", "left")
-            .select("item_id", F.least("label", F.coalesce("offer", "label")).alias("label"))
-            .checkpoint()
-        )
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "item_id").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = updated
-        if changed == 0:
-            return labels.withColumnRenamed("label", "group_id")
+    first = edges.groupBy("product_id").agg(F.min("item_id").alias("dst"))
+    links = edges.join(first, "product_id").select(F.col("item_id").alias("src"), "dst").distinct()
+    return connected_components(links).select(F.col("node").alias("item_id"), F.col("component").alias("group_id"))
 
 
 def product_groups(cards: DataFrame) -> DataFrame:

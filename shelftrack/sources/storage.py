@@ -8,7 +8,6 @@ so they work the same on HDFS, object stores and a local disk.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -19,19 +18,18 @@ SUCCESS_MARKER = "_SUCCESS"
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    Read from the running context or ``spark.checkpoint.dir``. Only when
-    neither is set (a single-machine session, as in tests) is a fresh folder
-    made and registered, so that every job still has somewhere to cut lineage.
+    Read from the running context or ``spark.checkpoint.dir``. When neither is
+    set, a folder beside the session's warehouse tables is registered: the
+    warehouse is on storage that all executors share, a temporary folder of
+    one machine is not.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="shelftrack-checkpoint-")
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    sc.setCheckpointDir(configured or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints")
+    return sc.getCheckpointDir()
 
 
 def new_work_dir(spark: SparkSession, job: str) -> str:
