@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelftrack.llm import byte_bpe, packing
+from shelftrack.llm import byte_bpe, language_id, packing
 from shelftrack.sources.tables import table_path
 
 
@@ -31,3 +31,19 @@ def encode_and_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     return byte_bpe.decode(encoded, "ids", ranks).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def _language_model(documents: DataFrame) -> language_id.LanguageModel:
+    """Fitted on labelled documents outside the held-out third."""
+    return language_id.fit_on_sample(documents.where(~_held_out()), "text", "lang", ["doc_id"])
+
+
+def _held_out():
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language with a classifier that never saw the held-out third."""
+    documents = _documents(spark, data_dir)
+    found = language_id.identify(documents.select("doc_id", "text"), "text", _language_model(documents))
+    return found.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score")
