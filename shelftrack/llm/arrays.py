@@ -11,13 +11,14 @@ span's start and mixed, so equal spans have equal fingerprints wherever they sta
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 3_000_000
+SLICE_BYTES = 1_000_000
+SLICE_ROWS = 1_000
 BASE = 6364136223846793005
 _INVERSE = pow(BASE, -1, 2**64)
 _CODES = np.random.default_rng(20).integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -26,7 +27,7 @@ _powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 def _power_tables(n: int) -> list[np.ndarray]:
     if len(_powers[0]) < n:
-        size = max(n, SLICE_BYTES // 2)
+        size = max(n, SLICE_BYTES + SLICE_BYTES // 8)
         for k, factor in enumerate((BASE, _INVERSE)):
             table = np.full(size, factor, np.uint64)
             table[0] = 1
@@ -70,9 +71,9 @@ class TextSlice:
 
 
 def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[TextSlice]:
-    """Slices of about ``limit`` bytes (one row at least) over a string column; NULL counts as empty."""
+    """Slices of about ``limit`` bytes (one row at least, ``SLICE_ROWS`` at most) over a string column; NULL counts as empty."""
     if column.null_count:
-        column = column.fill_null("")
+        column = column.fill_null(b"" if pa.types.is_binary(column.type) or pa.types.is_large_binary(column.type) else "")
     wide = column.type in (pa.large_string(), pa.large_binary())
     _, offsets, data = column.buffers()
     if len(column) == 0:
@@ -83,10 +84,18 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[TextSlic
     row = 0
     while row < len(column):
         end = max(row + 1, int(np.searchsorted(bounds, bounds[row] + limit, side="right")) - 1)
+        end = min(end, row + SLICE_ROWS)
         yield TextSlice(row, raw[bounds[row]: bounds[end]], bounds[row: end + 1] - bounds[row])
         row = end
 
 
+def sliced(batches: Iterable[pa.RecordBatch], column: int) -> Iterator[tuple[pa.RecordBatch, TextSlice]]:
+    """Cut record batches into slices of bounded text size, so that long texts never pile up in a worker."""
+    for batch in batches:
+        for part in text_slices(batch.column(column)):
+            yield batch.slice(part.first_row, len(part)), part
+
+
 def rows_of(positions: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Row index of each byte position, given row offsets."""
     return np.searchsorted(offsets, positions, side="right") - 1

@@ -21,7 +21,6 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -32,12 +31,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelftrack.llm.arrays import TextSlice, fingerprints, prefix_sums, ragged, text_slices
+from shelftrack.llm.arrays import TextSlice, fingerprints, prefix_sums, ragged, sliced
 
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 CHUNK_CHARS = 65_536
 OVERLAP_CHARS = 4_096
-REMEMBERED = 1_500_000
+REMEMBERED = 600_000
 LETTER, NUMBER, SPACE, OTHER = range(4)
 
 
@@ -155,27 +154,25 @@ def _encoder(shared) -> Encoder:
     return Encoder(shared.value)
 
 
-def encode_batch(column: pa.Array, encoder: Encoder) -> Iterator[tuple[int, np.ndarray]]:
-    """Row number and ids of every text of a string column."""
-    for part in text_slices(column):
-        ids, bounds = encoder.encode(part, pretoken_starts(part))
-        for i in range(len(part)):
-            yield part.first_row + i, ids[bounds[i]: bounds[i + 1]]
+def encode_slice(part: TextSlice, encoder: Encoder) -> list[np.ndarray]:
+    """Ids of every text of a slice."""
+    ids, bounds = encoder.encode(part, pretoken_starts(part))
+    return [ids[a:b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
 
 
 def _encode_column(df: DataFrame, column: str, ranks) -> DataFrame:
     """Replace string ``column`` by the binary ids of its texts."""
     names = df.columns
+    place = names.index(column)
 
     def run(batches):
         encoder = _encoder(ranks)
-        for batch in batches:
-            ids = [x.tobytes() for _, x in encode_batch(batch.column(names.index(column)), encoder)]
-            arrays = [pa.array(ids, pa.binary()) if n == column else batch.column(k) for k, n in enumerate(names)]
-            yield pa.RecordBatch.from_arrays(arrays, names)
+        for rows, part in sliced(batches, place):
+            ids = pa.array([x.tobytes() for x in encode_slice(part, encoder)], pa.binary())
+            yield pa.RecordBatch.from_arrays([*rows.columns[:place], ids, *rows.columns[place + 1:]], names)
 
-    schema = ", ".join(f"`{f.name}` {'binary' if f.name == column else f.dataType.simpleString()}" for f in df.schema)
-    return df.mapInArrow(run, schema)
+    return df.mapInArrow(run, T.StructType([T.StructField(f.name, T.BinaryType() if f.name == column else f.dataType)
+                                            for f in df.schema]))
 
 
 # A pre-token always begins at the blank after such a character.
@@ -229,9 +226,9 @@ def decode(encoded: DataFrame, ids: str, ranks: dict[bytes, int], output: str =
 
     def run(batches):
         table = shared.value
-        for batch in batches:
+        for rows, _ in sliced(batches, names.index(ids)):
             out = [None if x is None else b"".join(map(table.__getitem__, np.frombuffer(x, "<u4").tolist()))
-                   for x in batch.column(names.index(ids)).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(out, pa.binary())], [*names, output])
+                   for x in rows.column(names.index(ids)).to_pylist()]
+            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(out, pa.binary())], [*names, output])
 
     return encoded.mapInArrow(run, T.StructType([*encoded.schema.fields, T.StructField(output, T.BinaryType())]))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelftrack.llm import byte_bpe, language_id, packing
+from shelftrack.llm import byte_bpe, language_id, packing, personal_data
 from shelftrack.sources.tables import table_path
 
 
@@ -47,3 +47,18 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = _documents(spark, data_dir)
     found = language_id.identify(documents.select("doc_id", "text"), "text", _language_model(documents))
     return found.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score")
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and locate personal data in every document; ``spans`` also lists what only the model finds."""
+    documents = _documents(spark, data_dir).select("doc_id", "text")
+    found = personal_data.find_personal_data(documents, "text", personal_data.train_on_sample(documents, "text"))
+    ruled = F.filter("spans", lambda s: s["by_rule"])
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    return found.select(
+        "doc_id",
+        *(F.size(F.filter(ruled, lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")),
+        F.sha2(listed(ruled), 256).alias("base_sha256"), listed("spans").alias("spans"))

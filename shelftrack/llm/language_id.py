@@ -23,11 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelftrack.llm.arrays import TextSlice, text_slices
+from shelftrack.llm.arrays import TextSlice, sliced, text_slices
 
 COLUMNS = 1 << 14
 ORDERS = (2, 3, 4)
-BATCH_ROWS = 512
 UNKNOWN = "und"
 
 
@@ -89,15 +88,18 @@ def fit(texts: list[str], languages: list[str], landmarks: int = 96, ridge: floa
 
 def fit_on_sample(labelled: DataFrame, text: str, language: str, order: list[str],
                   sample_rows: int = 2000, max_chars: int = 20_000, **options) -> LanguageModel:
-    """Fit on up to ``sample_rows`` labelled rows, spread over the languages by a hash of ``order``.
+    """Fit on about ``sample_rows`` labelled rows, picked by a hash of the columns ``order`` and the text.
 
     Rows with a text over ``max_chars`` characters are not used for fitting, to bound the sample's size.
     """
     usable = labelled.where(F.col(text).isNotNull() & F.col(language).isNotNull() & (F.length(text) <= max_chars)
                             & F.col(text).rlike(r"\p{L}"))
-    picked = (usable.select(F.col(text).alias("text"), F.col(language).alias("language"), F.xxhash64(*order).alias("draw"))
-              .orderBy("draw", "text", "language").limit(sample_rows).collect())
-    return fit([r.text for r in picked], [r.language for r in picked], **options)
+    total = usable.count()
+    draw = F.pmod(F.xxhash64(*order, text), F.lit(1 << 40))
+    picked = (usable.where(draw < int((1 << 40) * min(1.0, sample_rows / max(total, 1))))
+              .select(F.col(text).alias("text"), F.col(language).alias("language")).collect())
+    picked = sorted((r.text, r.language) for r in picked)
+    return fit([t for t, _ in picked], [x for _, x in picked], **options)
 
 
 def identify(texts: DataFrame, text: str, model: LanguageModel,
@@ -113,23 +115,14 @@ def identify(texts: DataFrame, text: str, model: LanguageModel,
 
     def run(batches):
         known = shared.value
-        for batch in batches:
-            found, sure = [], []
-            for part in text_slices(batch.column(names.index(text))):
-                for at in range(0, len(part), BATCH_ROWS):
-                    bounds = part.offsets[at: at + BATCH_ROWS + 1]
-                    some = TextSlice(at, part.data[bounds[0]: bounds[-1]], bounds - bounds[0])
-                    if known.languages:
-                        values = np.maximum(known.scores(presence(some)), 1e-9).astype(np.float64)
-                        found.append(values.argmax(axis=1))
-                        sure.append(values.max(axis=1) / values.sum(axis=1))
-            letters = batch.column(len(names)).to_numpy(zero_copy_only=False)
-            if known.languages and len(letters):
-                best = np.where(letters, np.array(known.languages, object)[np.concatenate(found)], UNKNOWN)
-                share = np.where(letters, np.concatenate(sure), 0.0)
-            else:
-                best, share = np.full(len(letters), UNKNOWN, object), np.zeros(len(letters))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(best, pa.string()), pa.array(share, pa.float64())],
+        for some, part in sliced(batches, names.index(text)):
+            letters = some.column(len(names)).to_numpy(zero_copy_only=False)
+            best, share = np.full(len(part), UNKNOWN, object), np.zeros(len(part))
+            if known.languages:
+                values = np.maximum(known.scores(presence(part)), 1e-9).astype(np.float64)
+                best[letters] = np.array(known.languages, object)[values.argmax(axis=1)][letters]
+                share[letters] = (values.max(axis=1) / values.sum(axis=1))[letters]
+            yield pa.RecordBatch.from_arrays([*some.columns[:-1], pa.array(best, pa.string()), pa.array(share, pa.float64())],
                                              [*names, predicted, score])
 
     schema = T.StructType([*rows.schema.fields[:-1], T.StructField(predicted, T.StringType()), T.StructField(score, T.DoubleType())])

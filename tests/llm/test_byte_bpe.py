@@ -7,7 +7,8 @@ import pyarrow as pa
 import pytest
 import tiktoken
 
-from shelftrack.llm.byte_bpe import PATTERN, Encoder, decode, encode, encode_batch
+from shelftrack.llm.arrays import text_slices
+from shelftrack.llm.byte_bpe import PATTERN, Encoder, decode, encode, encode_slice
 
 PARTS = ["'s", "'t", "'re", "'ve", "'ll", "'d", "'m", "'", "'S", "s", "r", "e", "l", " ", "  ", "\n", "\t", " ",
          "\u0085", "　", "1", "²", "é", "中", "\U0001f642", "́", "abc", "!", "...", "\x1c", "\x00"]
@@ -21,8 +22,10 @@ def expected(ranks):
 def test_batches_equal_tiktoken(ranks, expected):
     rng = random.Random(1)
     texts = ["".join(rng.choices(PARTS, k=rng.randrange(30))) for _ in range(5000)]
-    for row, ids in encode_batch(pa.array(texts), Encoder(ranks)):
-        assert ids.tolist() == expected(texts[row]), repr(texts[row])
+    encoder = Encoder(ranks)
+    for part in text_slices(pa.array(texts), 10_000):
+        for text, ids in zip(texts[part.first_row:], encode_slice(part, encoder)):
+            assert ids.tolist() == expected(text), repr(text)
 
 
 def test_chunks_are_stitched(spark, ranks, expected):
