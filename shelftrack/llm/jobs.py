@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelftrack.llm import byte_bpe, language_id, packing, personal_data
+from shelftrack.llm import byte_bpe, language_id, near_documents, packing, personal_data
 from shelftrack.sources.tables import table_path
 
 
@@ -62,3 +62,8 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id",
         *(F.size(F.filter(ruled, lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")),
         F.sha2(listed(ruled), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def near_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents whose sets of five-word shingles overlap by 75 % of their union or more."""
+    return near_documents.near_document_groups(_documents(spark, data_dir))
