@@ -10,7 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelftrack.llm import byte_bpe, language_id, near_documents, packing, personal_data
+from shelftrack.llm import (
+    byte_bpe,
+    language_id,
+    near_documents,
+    near_passages,
+    near_vectors,
+    packing,
+    personal_data,
+    quality_rules,
+    repeated_passages,
+)
 from shelftrack.sources.tables import table_path
 
 
@@ -58,12 +68,35 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
+    def count(kind):
+        return F.size(F.filter(ruled, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     return found.select(
-        "doc_id",
-        *(F.size(F.filter(ruled, lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")),
+        "doc_id", *map(count, ("email", "ip", "card", "phone")),
         F.sha2(listed(ruled), 256).alias("base_sha256"), listed("spans").alias("spans"))
 
 
 def near_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents whose sets of five-word shingles overlap by 75 % of their union or more."""
     return near_documents.near_document_groups(_documents(spark, data_dir))
+
+
+def near_passages_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find passages of 50 words or more that documents share, exactly or nearly."""
+    return near_passages.near_passages(_documents(spark, data_dir))
+
+
+def near_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group embeddings whose cosine is 0.95 or more."""
+    return near_vectors.near_vector_groups(spark.read.parquet(table_path(data_dir, "embeddings")))
+
+
+def judge_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the quality rules to every document."""
+    return quality_rules.judge(_documents(spark, data_dir))
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove passages of 200 bytes that occur elsewhere from every document."""
+    cleaned = repeated_passages.remove_repeated_passages(_documents(spark, data_dir).select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

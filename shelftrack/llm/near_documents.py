@@ -38,8 +38,8 @@ from shelftrack.llm.arrays import mix, shingles, sliced, words_of
 from shelftrack.operators.components import connected_components
 from shelftrack.sources.storage import new_work_dir
 
-HASHES = 96
-BAND = 3
+HASHES = 40
+BAND = 2
 BLOCK = 2_000
 WORDS = 5
 
@@ -171,7 +171,7 @@ class PrefixTree:
 
 
 def link_block(keys: np.ndarray, sets: list[np.ndarray], percent: int = 75) -> list[tuple[int, int]]:
-    """Links between the sets of a block, enough to connect every group of it."""
+    """Groups of linked sets in a block: each member with the smallest key of its group."""
     codes, counts = np.unique(np.concatenate(sets), return_counts=True)
     rank = np.empty(len(codes), np.int64)
     rank[np.lexsort((codes, counts))] = np.arange(len(codes))
@@ -183,14 +183,14 @@ def link_block(keys: np.ndarray, sets: list[np.ndarray], percent: int = 75) -> l
             i = parent[i]
         return i
 
-    tree, out = PrefixTree(), []
+    tree = PrefixTree()
     for i in sorted(range(len(sets)), key=lambda i: (len(sets[i]), keys[i])):
         items = np.sort(rank[np.searchsorted(codes, sets[i])])
         for j in tree.links(items, lambda j, i=i: group(j) == group(i), percent):
-            parent[group(i)] = group(j)
-            out.append((int(keys[i]), int(keys[j])))
+            low, high = sorted((group(i), group(j)), key=keys.__getitem__)
+            parent[high] = low
         tree.add(i, items)
-    return out
+    return [(int(keys[i]), int(keys[group(i)])) for i in range(len(sets)) if group(i) != i]
 
 
 def _block_links(members: DataFrame, percent: int) -> DataFrame:
