@@ -3,11 +3,12 @@
 Each round joins every node to the smallest node it can see, first over its
 larger neighbours, then over its smaller ones. A chain of links shrinks by a
 constant factor per round, so the number of rounds grows with the logarithm of
-the longest chain. Both steps are a grouped minimum (combined before the
+the longest chain, and links that already lead straight to each group's smallest
+node need no round at all. Both steps are a grouped minimum (combined before the
 shuffle) and an equi-join that adaptive execution can split, so one node with
 very many links does not land in one task. Every round is written as Parquet
-in the job's work folder; nothing but one count and one checksum per round
-reaches the driver.
+in the job's work folder; nothing but one yes or no per round reaches
+the driver.
 """
 
 from __future__ import annotations
@@ -34,6 +35,12 @@ def _toward_minimum(edges: DataFrame, larger: bool) -> DataFrame:
     return moved.where(F.col("src") != F.col("dst")).distinct()
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether every node has one link, to a node that has none."""
+    several = edges.groupBy("src").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    return several.isEmpty() and edges.join(edges.select(F.col("dst").alias("src")), "src", "left_semi").isEmpty()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for every node of ``edges`` (columns ``src``, ``dst``).
 
@@ -47,15 +54,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     alone = both.where(F.col("src") == F.col("dst")).select("src").distinct()
     state = both.where(F.col("src") != F.col("dst")).select(
         F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct()
-    seen, step = None, 0
+    step = 0
     while True:
         path = f"{root}/round={step}"
         state.write.parquet(path)
         state = spark.read.parquet(path)
-        size = state.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
-        if size == seen or not size[0]:
+        if _settled(state):
             break
-        seen, step = size, step + 1
+        step += 1
         state = _toward_minimum(_toward_minimum(state, larger=True), larger=False)
     roots = state.select(F.col("dst").alias("node")).union(alone.select(F.col("src").alias("node"))).distinct()
     return (state.select(F.col("src").alias("node"), F.col("dst").alias("component"))
