@@ -115,12 +115,14 @@ _MARKUP = re.compile(
     | <![^>]*>                                            # declaration
     | <\?[^>]*>                                           # processing instruction
     | </(?P<end>[a-zA-Z][^\s/>]*)[^>]*>                    # end tag
-    | <(?P<start>[a-zA-Z][^\s/>]*)(?P<attrs>(?:[^>"']|"[^"]*"|'[^']*')*)>   # start tag
+    | <(?P<start>[a-zA-Z][^\s/>]*+)(?P<attrs>(?:[\s/]++|[^\s/>][^\s/>=]*+   # start tag: attribute names,
+        (?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+|(?=>))|(?!\s*+=)))*+)>  # and after "=" a value, where quotes count
     """,
     re.S | re.X,
 )
-_ATTR = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+)))?""")
-_CLASS_ATTR = re.compile(r"""(?:^|[\s/])class\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
+_ATTR = re.compile(r"""([^\s/>][^\s/>=]*+)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|([^\s>"'][^\s>]*)))?""")
+# Markup that only a missing ">" keeps from matching: the rest of the page belongs to it.
+_UNENDED = re.compile(r"<(?:/?[a-zA-Z]|[!?])")
 _RAW_TEXT = ("script", "style")
 
 
@@ -139,11 +141,7 @@ def _attributes(raw: str) -> dict[str, str]:
 def _classes(raw: str) -> frozenset[str]:
     if "class" not in raw and "CLASS" not in raw.upper():
         return frozenset()
-    m = _CLASS_ATTR.search(raw)
-    if m is None:
-        return frozenset()
-    value = next((g for g in m.groups() if g is not None), "")
-    return class_tokens(unescape(value))
+    return class_tokens(_attributes(raw).get("class"))
 
 
 class CardScanner:
@@ -241,6 +239,8 @@ class CardScanner:
                 self.text(doc[pos:lt])
             m = _MARKUP.match(doc, lt)
             if m is None:
+                if _UNENDED.match(doc, lt):
+                    return
                 self.text("<")
                 pos = lt + 1
                 continue

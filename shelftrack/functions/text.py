@@ -8,6 +8,8 @@ native Spark expressions, so they stay inside whole-stage code generation.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,15 +17,15 @@ from pyspark.sql import functions as F
 # which includes U+00A0, U+3000, U+2028 and U+2029), the ASCII controls
 # tab, line feed, vertical tab, form feed and carriage return, and U+FEFF.
 _WS = r"[\s\p{Z}\x{FEFF}]"
-_EDGE_WS = rf"^{_WS}+|{_WS}+$"
+_EDGE_WS = rf"^{_WS}+|{_WS}+\z"
 
 # Decimal literal: optional sign, digits with an optional fraction (either
 # side of the point may be empty, not both) and an optional exponent.
-_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_INFINITY = r"^[+-]?Infinity$"
-_HEX = r"^0[xX][0-9a-fA-F]+$"
-_OCT = r"^0[oO][0-7]+$"
-_BIN = r"^0[bB][01]+$"
+_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_INFINITY = r"^[+-]?Infinity\z"
+_HEX = r"^0[xX][0-9a-fA-F]+\z"
+_OCT = r"^0[oO][0-7]+\z"
+_BIN = r"^0[bB][01]+\z"
 
 
 def js_trim(col: Column) -> Column:
@@ -32,7 +34,11 @@ def js_trim(col: Column) -> Column:
 
 
 def _radix(s: Column, base: int) -> Column:
-    return F.conv(F.substring(s, 3, 1 << 20), base, 10).cast("double")
+    """Value of the digits after the two-character prefix, however many there are."""
+    digits = F.substring(s, F.lit(3), F.length(s))
+    one_by_one = F.aggregate(F.split(digits, ""), F.lit(0.0),
+                             lambda value, d: value * base + F.when(d == "", 0.0).otherwise(F.conv(d, base, 10).cast("double")))
+    return F.when(F.length(digits) <= 12, F.conv(digits, base, 10).cast("double")).otherwise(one_by_one)
 
 
 def js_number(col: Column) -> Column:
@@ -72,5 +78,10 @@ def floor_div_micros(later: Column, earlier: Column, unit_micros: int) -> Column
     return F.floor(diff / F.lit(unit_micros)).cast("long")
 
 
+def wall_clock(value: datetime | None) -> Column:
+    """A timestamp without zone as written, whatever time zone this machine or the session has."""
+    return F.lit(None if value is None else value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 86_400_000_000

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelftrack.functions.text import MICROS_PER_DAY, floor_div_micros
+from shelftrack.functions.text import MICROS_PER_DAY, floor_div_micros, wall_clock
 from shelftrack.schemas import CATALOG_COLUMNS, STAGING_COLUMNS
 
 
@@ -85,7 +85,7 @@ def catalog_upsert(catalog: DataFrame, latest: DataFrame, written_at) -> DataFra
     the staged values. Items not seen are kept, however old.
     """
     stamped = latest.select(*STAGING_COLUMNS).withColumn(
-        "written_at", F.lit(written_at).cast("timestamp_ntz")
+        "written_at", wall_clock(written_at)
     )
     return catalog_survivors(catalog, latest).unionByName(stamped)
 
@@ -154,7 +154,7 @@ def unseen_items(catalog: DataFrame, staging: DataFrame, as_of) -> DataFrame:
             "idx",
             "item_id",
             "written_at",
-            floor_div_micros(F.lit(as_of).cast("timestamp_ntz"), F.col("written_at"), MICROS_PER_DAY).alias(
+            floor_div_micros(wall_clock(as_of), F.col("written_at"), MICROS_PER_DAY).alias(
                 "age_days"
             ),
         )

@@ -11,8 +11,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelftrack.functions.text import MICROS_PER_HOUR, floor_div_micros, js_trim
-from shelftrack.plans.joins import broadcast_if_small
+from shelftrack.functions.text import MICROS_PER_HOUR, floor_div_micros, js_trim, wall_clock
 from shelftrack.schemas import PENDING, RUNNING
 
 CATEGORY_COLUMNS = ["category_idx", "category_code", "name", "status", "updated_at"]
@@ -34,7 +33,7 @@ def reset_stale_categories(categories: DataFrame, as_of, stale_after: timedelta
 
     NULL timestamps never count as stale; timestamps, codes and names are kept.
     """
-    cutoff = F.lit(as_of - stale_after).cast("timestamp_ntz")
+    cutoff = wall_clock(as_of - stale_after)
     return categories.select(
         "category_idx",
         "category_code",
@@ -53,7 +52,7 @@ def set_category_status(categories: DataFrame, outcomes: DataFrame, started_at)
     o = outcomes.select(
         "category_idx", F.col("status").alias("_new_status"), F.col("ended_at").alias("_ended_at")
     )
-    started = F.lit(started_at).cast("timestamp_ntz")
+    started = wall_clock(started_at)
     # Both sides are category-sized; adaptive execution broadcasts the
     # outcomes at run time when their measured size is small.
     joined = categories.join(o, "category_idx", "left")
@@ -79,7 +78,7 @@ def gate_blockers(categories: DataFrame, as_of) -> DataFrame:
     """Categories holding the gate closed, with whole hours since their last change."""
     return categories.where(F.col("status").isin(PENDING, RUNNING)).select(
         *CATEGORY_COLUMNS,
-        floor_div_micros(F.lit(as_of).cast("timestamp_ntz"), F.col("updated_at"), MICROS_PER_HOUR).alias(
+        floor_div_micros(wall_clock(as_of), F.col("updated_at"), MICROS_PER_HOUR).alias(
             "age_hours"
         ),
     )
@@ -98,6 +97,6 @@ def category_name_lookup(catalog: DataFrame, categories: DataFrame) -> DataFrame
         "category_code", "category_idx", js_trim(F.col("name")).alias("name")
     ).where(F.col("category_code").isNotNull())
     return catalog.select("run_id", "idx", "item_id", "category_code").join(
-        broadcast_if_small(names), "category_code", "left"
+        names, "category_code", "left"
     ).select("run_id", "idx", "item_id", "category_code", "category_idx", "name")
 

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from shelftrack.functions.text import floor_div_micros
 from shelftrack.operators.extract import with_card_stats
-from shelftrack.plans.joins import broadcast_if_small
 from shelftrack.schemas import CAPTURE_KEY, DONE, ERROR, PAGE_CAPTURES, RUNNING
 
 OK, EMPTY, FATAL, RETRY = "ok", "empty", "fatal", "retry"
@@ -184,7 +183,12 @@ def capture_fingerprint() -> Column:
 
     Distinctness checks then shuffle the digest instead of the page body.
     """
-    return F.sha2(F.to_json(F.struct(*PAGE_CAPTURES.fieldNames())), 256)
+    return _row_digest(PAGE_CAPTURES.fieldNames())
+
+
+def _row_digest(columns: list[str]) -> Column:
+    # As JSON, a timestamp would lose its microseconds.
+    return F.sha2(F.to_json(F.struct(*(F.col(c).cast("string").alias(c) if c == "fetched_at" else F.col(c) for c in columns))), 256)
 
 
 def capture_checks(captures: DataFrame, runs: DataFrame, categories: DataFrame) -> DataFrame:
@@ -194,8 +198,8 @@ def capture_checks(captures: DataFrame, runs: DataFrame, categories: DataFrame)
                         capture_fingerprint().alias("_fp"))
         .dropDuplicates(CAPTURE_KEY + ["_fp"])
     )
-    known_runs = broadcast_if_small(runs.select(F.col("run_id").alias("_run")).distinct())
-    known_cats = broadcast_if_small(categories.select(F.col("category_idx").alias("_cat")).distinct())
+    known_runs = runs.select(F.col("run_id").alias("_run")).distinct()
+    known_cats = categories.select(F.col("category_idx").alias("_cat")).distinct()
     rows = rows.join(known_runs, rows.run_id == known_runs._run, "left").join(
         known_cats, rows.category_idx == known_cats._cat, "left"
     )
@@ -260,7 +264,7 @@ def failure_breakdown(captures: DataFrame) -> DataFrame:
 
 def capture_fingerprint_of(df: DataFrame) -> Column:
     cols = [c for c in PAGE_CAPTURES.fieldNames() if c in df.columns]
-    return F.sha2(F.to_json(F.struct(*cols)), 256)
+    return _row_digest(cols)
 
 
 def next_runs(runs: DataFrame) -> DataFrame:
@@ -282,7 +286,7 @@ def next_runs(runs: DataFrame) -> DataFrame:
 
 def late_captures(captures: DataFrame, runs: DataFrame) -> DataFrame:
     """Captures fetched at or after the start of the next run, with their lateness."""
-    nr = broadcast_if_small(next_runs(runs).where(F.col("next_run_id").isNotNull()))
+    nr = next_runs(runs).where(F.col("next_run_id").isNotNull())
     distinct = captures.select(*CAPTURE_KEY, "fetched_at").distinct()
     return (
         distinct.join(nr, "run_id", "inner")

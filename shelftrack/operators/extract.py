@@ -21,7 +21,6 @@ from pyspark.sql import types as T
 import shelftrack
 from shelftrack.functions.html_cards import scan_cards
 from shelftrack.functions.text import finite_or_null, js_number, js_trim, whole_or_null
-from shelftrack.plans.joins import broadcast_if_small
 from shelftrack.schemas import CAPTURE_KEY, PAGE_CAPTURES, RAW_CARD, STAGING_COLUMNS
 
 # Executors may not have this package installed: ship its code with the tasks.
@@ -57,17 +56,16 @@ def parse_captures(captures: DataFrame) -> DataFrame:
     return captures.select(*[f.name for f in PAGE_CAPTURES.fields]).mapInArrow(_scan_batches, PARSED_CAPTURES)
 
 
+PARSE_PARTITIONS = "spark.shelftrack.parsePartitions"
+
+
 def spread(captures: DataFrame) -> DataFrame:
-    """Spread captures over every core before parsing when the scan yields fewer splits.
+    """Deal captures out to as many tasks as the session setting ``spark.shelftrack.parsePartitions`` says.
 
-    A large capture table already has many more splits than cores and is left
-    as it is (no shuffle of page bodies); a small one-file table is dealt out
-    round-robin so that parsing, the costly step, runs on all cores.
+    Unset, as for large tables, each split of the scan is parsed where it is read and no page body is shuffled.
     """
-    cores = captures.sparkSession.sparkContext.defaultParallelism
-    if captures.rdd.getNumPartitions() < cores:
-        return captures.repartition(cores)
-    return captures
+    partitions = captures.sparkSession.conf.get(PARSE_PARTITIONS, None)
+    return captures.repartition(int(partitions)) if partitions else captures
 
 
 def distinct_parsed(parsed: DataFrame) -> DataFrame:
@@ -175,7 +173,7 @@ def staging_rows(records: DataFrame, categories: DataFrame) -> DataFrame:
     dimension, NULL when the category is unknown. Values that did not convert
     to finite numbers are stored as NULL.
     """
-    codes = broadcast_if_small(categories.select("category_idx", "category_code"))
+    codes = categories.select("category_idx", "category_code")
     r = records.join(codes, "category_idx", "left")
     return r.select(
         "run_id",

@@ -164,36 +164,36 @@ def price_drop_alerts(staging_run: DataFrame, history: DataFrame, threshold: flo
     )
 
 
-# Points of an item's recent history used by the forecast's trend line.
-FORECAST_POINTS = 5
+# Snapshots after which an observation weighs half as much in the forecast's trend line.
+FORECAST_HALF_LIFE = 3.0
 
 
-def next_price_forecast(history: DataFrame, points: int = FORECAST_POINTS) -> DataFrame:
+def next_price_forecast(history: DataFrame, half_life: float = FORECAST_HALF_LIFE) -> DataFrame:
     """Forecast each item's price at the snapshot after its last one.
 
-    A least-squares line through the item's last ``points`` recorded prices,
-    evaluated one snapshot after the last and never below zero; with a single
-    point, or when the prices are flat, the last price itself.
+    A least-squares line through all recorded prices of the item, in which an
+    observation's weight halves every ``half_life`` snapshots, evaluated one
+    snapshot after the last and never below zero; with a single point, or when
+    the prices are flat, the last price itself.
     """
     p = snapshot_prices(history)
-    recent = p.withColumn(
-        "_back", F.row_number().over(Window.partitionBy("item_id").orderBy(F.col("snapshot_run_id").desc()))
-    ).where(F.col("_back") <= points)
-    x, y = F.col("snapshot_run_id").cast("double"), F.col("price")
-    fit = recent.groupBy("item_id").agg(
+    last = F.max("snapshot_run_id").over(Window.partitionBy("item_id"))
+    x, y, w = F.col("_x"), F.col("price"), F.col("_w")
+    aged = p.withColumn("_x", (F.col("snapshot_run_id") - last).cast("double")).withColumn("_w", F.pow(F.lit(2.0), F.col("_x") / half_life))
+    sums = aged.groupBy("item_id").agg(
         F.count(F.lit(1)).alias("n_points"),
         F.max("snapshot_run_id").alias("last_snapshot"),
         F.max_by("price", "snapshot_run_id").alias("last_price"),
-        F.avg(x).alias("_mx"),
-        F.avg(y).alias("_my"),
-        F.covar_pop(x, y).alias("_cxy"),
-        F.var_pop(x).alias("_vx"),
+        F.sum(w).alias("_sw"), F.sum(w * x).alias("_sx"), F.sum(w * y).alias("_sy"),
+        F.sum(w * x * x).alias("_sxx"), F.sum(w * x * y).alias("_sxy"),
     )
-    slope = F.when((F.col("n_points") >= 2) & (F.col("_vx") > 0), F.col("_cxy") / F.col("_vx")).otherwise(F.lit(0.0))
+    spread = F.col("_sw") * F.col("_sxx") - F.col("_sx") * F.col("_sx")
+    slope = F.coalesce(F.when(F.col("n_points") >= 2, F.try_divide(
+        F.col("_sw") * F.col("_sxy") - F.col("_sx") * F.col("_sy"), spread)), F.lit(0.0))
     nxt = F.col("last_snapshot") + 1
-    trend = F.col("_my") + slope * (nxt.cast("double") - F.col("_mx"))
+    trend = (F.col("_sy") + slope * (F.col("_sw") - F.col("_sx"))) / F.col("_sw")
     forecast = F.when(F.col("n_points") >= 2, F.greatest(trend, F.lit(0.0))).otherwise(F.col("last_price"))
-    return fit.select(
+    return sums.select(
         "item_id",
         "last_snapshot",
         "last_price",
@@ -240,7 +240,7 @@ def price_anomaly_flags(staging: DataFrame, history: DataFrame, catalog: DataFra
         .join(typical_cat, "category_code", "left")
     )
     p, it, ct = F.col("price"), F.col("item_typical"), F.col("category_typical")
-    nines = p.cast("long").cast("string").rlike("^9{5,}$")
+    nines = p.try_cast("long").cast("string").rlike("^9{5,}$")
     flags = {
         "placeholder": (p <= PLACEHOLDER_MAX) | nines,
         "digit_lost": (it > 0) & (p * DIGIT_SHIFT <= it),

@@ -28,7 +28,6 @@ from shelftrack.operators import categories as cs
 from shelftrack.operators import crawl_log as cl
 from shelftrack.plans.crawl import CrawlAnalysis
 from shelftrack.plans.events import run_events
-from shelftrack.plans.joins import broadcast_if_small
 from shelftrack.schemas import CATALOG, CATEGORIES, PRICE_HISTORY, RUN_EVENTS, STAGING
 from shelftrack.sources import storage
 
@@ -143,7 +142,7 @@ def ingest_listings(
     """
     reset = cs.reset_stale_categories(categories, started_at, stale_after)
     pending = cs.pending_categories(reset)
-    pending_keys = broadcast_if_small(pending.select("category_idx"))
+    pending_keys = pending.select("category_idx")
     run_captures = captures.where(F.col("run_id") == F.lit(run_id)).join(pending_keys, "category_idx", "left_semi")
     analysis = CrawlAnalysis.of(run_captures, materialize=materialize)
     in_run = pending.select(F.lit(run_id).cast("long").alias("run_id"), "category_idx")

@@ -36,7 +36,7 @@ def _split_keys(df: DataFrame, source: F.Column) -> CaptureScan:
     for k in CAPTURE_KEY:
         bad_key = bad_key | F.col(k).isNull()
     corrupt = F.col(CORRUPT).isNotNull() if CORRUPT in df.columns else F.lit(False)
-    reason = F.when(corrupt, F.lit("unparsable_row")).when(bad_key, F.lit("bad_key"))
+    reason = F.when(bad_key, F.when(corrupt, F.lit("unparsable_row")).otherwise(F.lit("bad_key")))
     tagged = df.withColumn("_reason", reason)
     good = tagged.where(F.col("_reason").isNull()).select(*PAGE_CAPTURES.fieldNames())
     bad = tagged.where(F.col("_reason").isNotNull()).select(source.alias("source"), F.col("_reason").alias("reason"))
@@ -49,7 +49,7 @@ def scan_parquet(spark: SparkSession, path: str) -> CaptureScan:
 
 
 def scan_json_lines(spark: SparkSession, path: str) -> CaptureScan:
-    """JSON lines with the capture fields; a line whose values do not fit the schema is set aside."""
+    """JSON lines with the capture fields; a value that does not fit its type becomes NULL, a line without a usable key is set aside."""
     schema = T.StructType(PAGE_CAPTURES.fields + [T.StructField(CORRUPT, T.StringType())])
     df = (
         spark.read.schema(schema)
@@ -58,8 +58,6 @@ def scan_json_lines(spark: SparkSession, path: str) -> CaptureScan:
         .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
         .json(path)
     )
-    # Spark refuses queries that reference only the corrupt-record column of a raw JSON scan.
-    df = df.cache()
     return _split_keys(df, F.coalesce(F.col(CORRUPT), F.to_json(F.struct(*CAPTURE_KEY))))
 
 

@@ -20,6 +20,7 @@ def spark():
         SparkSession.builder.master("local[8]")
         .appName("shelftrack-tests")
         .config("spark.ui.enabled", "false")
+        .config("spark.shelftrack.parsePartitions", "8")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.maxRecordsPerBatch", "256")
