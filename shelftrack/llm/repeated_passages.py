@@ -5,7 +5,7 @@ starts at another place of any text. Sorting all suffixes of all texts would
 find them side by side, but most texts share nothing, so only some suffixes are
 sorted:
 
-1. Every passage has an anchor, the smallest-hashed 64-byte string within it.
+1. Every passage has an anchor, the smallest-hashed 40-byte string within it.
    Equal passages have equal anchors at equal places. Anchors that occur once
    in the whole corpus are dropped, and with them most text.
 2. Suffixes starting at the remaining anchors are sorted. Each task sorts its own
@@ -35,7 +35,7 @@ from shelftrack.llm.arrays import _CODES, BASE, fingerprints, mix, prefix_sums,
 from shelftrack.sources.storage import new_work_dir
 
 LENGTH = 200
-ANCHOR = 64
+ANCHOR = 40
 RUN_SUFFIXES = 20_000
 
 
@@ -212,7 +212,7 @@ def _merge_range(table: pa.Table) -> pa.Table:
 
 
 def _anchors(texts: DataFrame) -> DataFrame:
-    """``doc, anchor, head, twice``: the anchors of every text, the text's first bytes there, and whether it has two such."""
+    """``doc, anchor, head, twice``: the anchors of every text, for some the first bytes there, and whether it has two such."""
     def run(batches):
         for _, part in sliced(batches, 0):
             row, _, _, anchor, hashes = anchored_windows(part)
@@ -224,8 +224,10 @@ def _anchors(texts: DataFrame) -> DataFrame:
             head = np.zeros(len(first), np.int64)
             for k in range(7):
                 head = head << 8 | part.data[anchor[first] + k]
+            # One in 64 is plenty to divide the values into ranges.
+            sampled = pa.array(head, mask=hashes[first] % np.uint64(64) != 0)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(docs[row[first]]), pa.array(hashes[first].view(np.int64)), pa.array(head),
+                [pa.array(docs[row[first]]), pa.array(hashes[first].view(np.int64)), sampled,
                  pa.array(np.diff(np.append(first, len(row))) > 1)], ["doc", "anchor", "head", "twice"])
 
     return texts.mapInArrow(run, "doc long, anchor long, head long, twice boolean")
@@ -245,7 +247,7 @@ def repeated_spans(documents: DataFrame, text: str) -> DataFrame:
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cuts = kept.agg(F.percentile_approx("head", [k / ranges for k in range(1, ranges)] or [0.5], 10_000)).first()[0]
     hexed = F.md5("text")
-    one = (texts.groupBy(F.unhex(hexed).alias("same")).agg(F.any_value("text").alias("text"), F.count(F.lit(1)).alias("copies"))
+    one = (texts.groupBy(F.unhex(hexed).alias("same")).agg(F.any_value("text").alias("text"))
            .withColumn("doc", F.conv(F.hex(F.substring("same", 1, 7)), 16, 10).cast("long")))
     wanted = kept.groupBy("doc").agg(F.collect_set("anchor").alias("anchors"))
     runs = _sorted_runs(one.join(wanted, "doc"), sorted(set(cuts or [])))
