@@ -17,9 +17,9 @@ groups.
    on either side can't reach the threshold, and skips subtrees whose documents
    are already in its own group.
 
-A family larger than ``BLOCK`` is split into blocks that each hold a common member.
-Documents that this leaves outside the family's main group are then joined
-with every block, so no link between two groups is missed.
+A family with more than ``BLOCK`` shingles is split into blocks that each hold its
+first member. Documents that this leaves outside the first member's group are then
+joined with every block, so no link between two groups is missed.
 """
 
 from __future__ import annotations
@@ -34,13 +34,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelftrack.llm.arrays import mix, shingles, sliced, words_of
+from shelftrack.llm.arrays import mix, shingles, sliced, text_slices, words_of
 from shelftrack.operators.components import connected_components
 from shelftrack.sources.storage import new_work_dir
 
 HASHES = 40
 BAND = 2
-BLOCK = 2_000
+BLOCK = 1_000_000
 WORDS = 5
 
 
@@ -147,13 +147,15 @@ class PrefixTree:
     def links(self, items: np.ndarray, same_group, percent: int) -> Iterator[int]:
         """Sets whose overlap with ``items`` reaches ``percent`` of the union, except those where ``same_group`` holds.
 
-        ``same_group`` may change while the caller takes the results; what it then covers is skipped.
+        ``same_group`` may change while the caller takes the results; what it then covers is skipped. Sets
+        that were in one group must stay in one.
         """
         size = len(items)
         stack = [(self.root, 0)]
         while stack:
             node, shared = stack.pop()
             if all(map(same_group, node.below)):
+                del node.below[1:]  # one stands for its group from here on
                 continue
             if len(node.path):
                 at = np.searchsorted(items, node.path)
@@ -170,12 +172,13 @@ class PrefixTree:
             stack += [(child, shared) for child in node.children.values()]
 
 
-def link_block(keys: np.ndarray, sets: list[np.ndarray], percent: int = 75) -> list[tuple[int, int]]:
-    """Groups of linked sets in a block: each member with the smallest key of its group."""
+def link_block(groups: np.ndarray, sets: list[np.ndarray], percent: int = 75) -> np.ndarray:
+    """The smallest group that each set is linked to, given the groups known so far."""
     codes, counts = np.unique(np.concatenate(sets), return_counts=True)
     rank = np.empty(len(codes), np.int64)
     rank[np.lexsort((codes, counts))] = np.arange(len(codes))
-    parent = list(range(len(sets)))
+    _, first, known = np.unique(groups, return_index=True, return_inverse=True)
+    parent = first[known].tolist()
 
     def group(i: int) -> int:
         while parent[i] != i:
@@ -184,37 +187,63 @@ def link_block(keys: np.ndarray, sets: list[np.ndarray], percent: int = 75) -> l
         return i
 
     tree = PrefixTree()
-    for i in sorted(range(len(sets)), key=lambda i: (len(sets[i]), keys[i])):
+    for i in sorted(range(len(sets)), key=lambda i: len(sets[i])):
         items = np.sort(rank[np.searchsorted(codes, sets[i])])
         for j in tree.links(items, lambda j, i=i: group(j) == group(i), percent):
-            low, high = sorted((group(i), group(j)), key=keys.__getitem__)
+            low, high = sorted((group(i), group(j)), key=groups.__getitem__)
             parent[high] = low
         tree.add(i, items)
-    return [(int(keys[i]), int(keys[group(i)])) for i in range(len(sets)) if group(i) != i]
+    return groups[[group(i) for i in range(len(sets))]]
 
 
-def _block_links(members: DataFrame, percent: int) -> DataFrame:
-    """Links found within each ``family, block`` of rows with ``key`` and ``items`` (binary shingle codes)."""
-    def run(table: pa.Table) -> pa.Table:
-        first = dict(zip(table["key"].to_pylist(), table["items"].to_pylist()))  # a member may be in a block twice
-        sets = [np.frombuffer(x, np.uint64) for x in first.values()]
-        found = link_block(np.array(list(first), np.int64), sets, percent)
-        return pa.table({"src": pa.array([a for a, _ in found], pa.int64()), "dst": pa.array([b for _, b in found], pa.int64())})
-
-    return members.groupBy("family", "block").applyInArrow(run, "src long, dst long")
-
+def _linked(members: DataFrame, by: list[str], percent: int) -> DataFrame:
+    """``family, key, group, linked, main`` within each part of ``members`` (``family, key, group, text``) that ``by`` names.
 
-def _with_sets(texts: DataFrame) -> DataFrame:
-    """Replace ``text`` (the last column) by ``items``, the binary codes of its shingle set."""
-    names = texts.columns
-
-    def run(batches):
-        for rows, part in sliced(batches, len(names) - 1):
-            yield pa.RecordBatch.from_arrays([*rows.columns[:-1], pa.array([s.tobytes() for s in shingle_sets(part)], pa.binary())],
-                                             [*names[:-1], "items"])
+    ``linked`` is the smallest group reachable in the part, ``main`` whether that is the group of the family's first member.
+    """
+    def run(table: pa.Table) -> pa.Table:
+        keys, at = np.unique(table["key"].to_numpy(), return_index=True)  # a member may be in a part twice
+        sets = [s for chunk in table["text"].chunks for part in text_slices(chunk) for s in shingle_sets(part)]
+        groups = table["group"].to_numpy()[at]
+        linked = link_block(groups, [sets[i] for i in at], percent)
+        family = table["family"].to_numpy()[at]
+        return pa.table({"family": family, "key": keys, "group": groups, "linked": linked,
+                         "main": np.isin(linked, linked[keys == family])})
+
+    return members.groupBy(*by).applyInArrow(run, "family long, key long, group long, linked long, main boolean")
+
+
+def _groups(family: DataFrame, texts: DataFrame, percent: int, root: str) -> DataFrame:
+    """``key, component_id`` of the members of all families (``key, family, n_shingles``)."""
+    spark = family.sparkSession
+    blocks = family.groupBy("family").agg(F.ceil(F.sum("n_shingles") / BLOCK).cast("int").alias("blocks"))
+    (family.join(blocks, "family").join(texts, "key").dropDuplicates(["key"])
+     .select("family", "blocks", "key", F.col("key").alias("group"), "text",
+             F.pmod(F.xxhash64("key"), "blocks").cast("int").alias("block")).write.parquet(f"{root}/members"))
+    members = spark.read.parquet(f"{root}/members")
 
-    kinds = ", ".join(f"{n} {t}" for n, t in texts.dtypes[:-1])
-    return texts.mapInArrow(run, f"{kinds}, items binary")
+    def into_all(rows: DataFrame, column: str, count: str) -> DataFrame:
+        return rows.withColumn(column, F.explode(F.sequence(F.lit(0), F.col(count) - 1)))
+
+    columns = ["family", "block", "key", "group", "text"]
+    firsts = into_all(members.where("key = family and blocks > 1"), "block", "blocks")
+    _linked(members.select(columns).union(firsts.select(columns)), ["family", "block"], percent).write.parquet(f"{root}/groups")
+    # The first member has the smallest key, so its group is named after it in every block.
+    groups = spark.read.parquet(f"{root}/groups").select("family", "key", F.col("linked").alias("group"), "main").dropDuplicates(["key"])
+    outside = groups.join(blocks.where("blocks > 1"), "family").where("not main")
+    if outside.isEmpty():
+        return groups.select("key", F.col("group").alias("component_id"))
+
+    slots = (outside.join(family.select("key", "n_shingles"), "key").groupBy("family")
+             .agg(F.ceil(F.sum("n_shingles") / BLOCK).cast("int").alias("slots")))
+    known = members.drop("group").join(groups.select("key", "group", "main"), "key").join(slots, "family")
+    columns = ["family", "block", "slot", "key", "group", "text"]
+    lone = into_all(known.where("not main").withColumn("slot", F.pmod(F.xxhash64("key", F.lit(1)), "slots").cast("int")), "block", "blocks")
+    _linked(into_all(known, "slot", "slots").select(columns).union(lone.select(columns)), ["family", "block", "slot"], percent).where(
+        "group != linked").select(F.col("group").alias("src"), F.col("linked").alias("dst")).distinct().write.parquet(f"{root}/links")
+    merged = connected_components(spark.read.parquet(f"{root}/links"))
+    return (groups.join(merged, F.col("group") == F.col("node"), "left")
+            .select("key", F.coalesce("component", "group").alias("component_id")))
 
 
 def near_document_groups(documents: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 75) -> DataFrame:
@@ -227,39 +256,14 @@ def near_document_groups(documents: DataFrame, key: str = "doc_id", text: str =
     root = new_work_dir(spark, "near_documents")
     sketch(documents, key, text).write.parquet(f"{root}/sketches")
     sketches = spark.read.parquet(f"{root}/sketches")
-    usable = sketches.where("key is not null and same is not null")
-    equal = usable.groupBy("same").agg(F.min("key").alias("first"))
-    firsts = usable.join(equal, "same").where("key = first").select("key", "hashes").dropDuplicates(["key"])
-    firsts.write.parquet(f"{root}/firsts")
-    families(spark.read.parquet(f"{root}/firsts")).write.parquet(f"{root}/families")
-    family = spark.read.parquet(f"{root}/families")
-
-    plain = documents.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    blocks = family.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    placed = family.join(blocks, "family").join(plain, "key").dropDuplicates(["key"]).select("key", "family", "blocks", "text")
-    _with_sets(placed).withColumn("block", F.pmod(F.xxhash64("key"), "blocks").cast("int")).write.parquet(f"{root}/members")
-    members = spark.read.parquet(f"{root}/members")
-
-    def into_all_blocks(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-
-    columns = ["family", "block", "key", "items"]
-    heads = into_all_blocks(members.where("key = family and blocks > 1"))
-    _block_links(members.select(columns).union(heads.select(columns)), percent).write.parquet(f"{root}/links/round=1")
-    links = spark.read.parquet(f"{root}/links/round=1")
-    split = members.where("blocks > 1")
-    groups = connected_components(links)
-    if split.limit(1).count():
-        grouped = split.join(groups, F.col("key") == F.col("node"), "left").withColumn("group", F.coalesce("component", "key"))
-        sizes = grouped.groupBy("family", "group").agg(F.count(F.lit(1)).alias("n"))
-        main = sizes.groupBy("family").agg(F.max_by("group", F.struct("n", "group")).alias("main"))
-        outside = grouped.join(main, "family").where("group != main").select(split.columns)
-        again = outside.select("family").distinct()
-        everyone = split.join(again, "family", "left_semi").select(columns).union(into_all_blocks(outside).select(columns))
-        _block_links(everyone, percent).write.parquet(f"{root}/links/round=2")
-        groups = connected_components(links.union(spark.read.parquet(f"{root}/links/round=2")))
-    heads_of = (equal.join(groups, F.col("first") == F.col("node"), "left")
-                .select("same", F.coalesce("component", "first").alias("component_id")))
-    return (sketches.join(heads_of, "same", "left")
+    (sketches.where("key is not null and same is not null").groupBy("same")
+     .agg(F.min("key").alias("key"), F.first("n_shingles").alias("n_shingles"), F.first("hashes").alias("hashes"))
+     .write.parquet(f"{root}/firsts"))
+    firsts = spark.read.parquet(f"{root}/firsts")
+    families(firsts).join(firsts.select("key", "n_shingles"), "key").write.parquet(f"{root}/families")
+    texts = documents.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
+    groups = _groups(spark.read.parquet(f"{root}/families"), texts, percent, root)
+    heads = firsts.join(groups, "key", "left").select("same", F.coalesce("component_id", "key").alias("component_id"))
+    return (sketches.join(heads, "same", "left")
             .select(F.col("key").alias(key), "n_shingles",
                     F.when(F.col("key").isNotNull(), F.coalesce("component_id", "key")).alias("component_id")))

@@ -47,7 +47,7 @@ def invented(rng, n):
     return rows
 
 
-@pytest.mark.parametrize("block", [2000, 7])
+@pytest.mark.parametrize("block", [1_000_000, 150])
 def test_groups_equal_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(near_documents, "BLOCK", block)
     rng = random.Random(block)
