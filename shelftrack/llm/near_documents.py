@@ -41,6 +41,7 @@ from shelftrack.sources.storage import new_work_dir
 HASHES = 40
 BAND = 2
 BLOCK = 1_000_000
+FILTER_BITS = 1 << 27  # 16 MB at most, whatever the input
 WORDS = 5
 
 
@@ -213,11 +214,24 @@ def _linked(members: DataFrame, by: list[str], percent: int) -> DataFrame:
     return members.groupBy(*by).applyInArrow(run, "family long, key long, group long, linked long, main boolean")
 
 
+def likely_among(rows: DataFrame, keys: DataFrame, key: str = "key") -> DataFrame:
+    """``rows`` without most of those whose key is not in ``keys``, so that a join after it shuffles less.
+
+    Keys are hashed to a broadcast bitmap of ``FILTER_BITS``; every row whose key is in ``keys`` stays.
+    """
+    slot = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS)) + 1
+    bitmaps = keys.groupBy(F.bitmap_bucket_number(slot).alias("_part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("_bits"))
+    at = F.bitmap_bit_position(slot).cast("int")
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (rows.withColumn("_part", F.bitmap_bucket_number(slot)).join(F.broadcast(bitmaps), "_part")
+            .where(F.getbit(byte, at % 8) == 1).select(rows.columns))
+
+
 def _groups(family: DataFrame, texts: DataFrame, percent: int, root: str) -> DataFrame:
     """``key, component_id`` of the members of all families (``key, family, n_shingles``)."""
     spark = family.sparkSession
     blocks = family.groupBy("family").agg(F.ceil(F.sum("n_shingles") / BLOCK).cast("int").alias("blocks"))
-    (family.join(blocks, "family").join(texts, "key").dropDuplicates(["key"])
+    (family.join(blocks, "family").join(likely_among(texts, family), "key").dropDuplicates(["key"])
      .select("family", "blocks", "key", F.col("key").alias("group"), "text",
              F.pmod(F.xxhash64("key"), "blocks").cast("int").alias("block")).write.parquet(f"{root}/members"))
     members = spark.read.parquet(f"{root}/members")

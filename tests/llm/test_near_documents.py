@@ -6,7 +6,7 @@ import re
 import pytest
 
 from shelftrack.llm import near_documents
-from shelftrack.llm.near_documents import near_document_groups
+from shelftrack.llm.near_documents import likely_among, near_document_groups
 
 
 def shingle_set(text):
@@ -65,3 +65,12 @@ def test_null_keys_and_no_rows(spark):
     got = near_document_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted(map(str, map(tuple, got))) == ["(1, 2, 1)", "(2, 2, 1)", "(None, 2, None)"]
     assert near_document_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_prefilter_keeps_every_wanted_key_and_few_others(spark):
+    rows = spark.range(-20_000, 20_000).toDF("key")
+    wanted = rows.where("key % 7 = 0")
+    left = likely_among(rows, wanted)
+    assert wanted.join(left, "key", "left_anti").isEmpty()
+    assert wanted.count() <= left.count() < 1.01 * wanted.count()
+    assert likely_among(rows, wanted.limit(0)).isEmpty()
