@@ -71,9 +71,10 @@ def ingest_listings(spark: SparkSession, data_dir: str, run_id: int | None = Non
     """
     store = open_store(spark, data_dir, "ingest_listings", work_dir)
     ing = _ingest(spark, data_dir, run_id, stale_after)
-    store.write(ing.staging, "staging", ing.run_id)
-    store.write(ing.categories_after, "categories", ing.run_id)
-    return store.staging(ing.run_id)
+    attempt = store.start_attempt(ing.run_id)
+    staged = attempt.write(ing.staging, "staging")
+    attempt.complete(ing.categories_after)
+    return staged
 
 
 def run_events(spark: SparkSession, data_dir: str, run_id: int | None = None,
@@ -164,12 +165,10 @@ def publish_staged_run(spark: SparkSession, data_dir: str, work_dir: str | None
     stamp = params.started_at(t.runs(spark, data_dir), run)
     store = open_store(spark, data_dir, "publish_staged_run", work_dir)
     new = cat.catalog_upsert(store.seed.catalog, cat.latest_per_item(staging, run), stamp)
-    store.write(new, "catalog", run)
-    snapshot = cat.price_snapshot(spark.read.schema(CATALOG).parquet(store.path("catalog", run)))
-    store.write(snapshot, "history", run)
-    return spark.read.schema(PRICE_HISTORY).option("basePath", f"{store.root}/history").parquet(
-        store.path("history", run)
-    ).select(*PRICE_HISTORY.fieldNames())
+    attempt = store.start_attempt(run)
+    snapshot = attempt.write(cat.price_snapshot(attempt.write(new, "catalog")), "history")
+    attempt.complete(store.categories_before(run))
+    return snapshot
 
 
 def history_append(spark: SparkSession, data_dir: str, run_id: int | None = None,
@@ -177,11 +176,13 @@ def history_append(spark: SparkSession, data_dir: str, run_id: int | None = None
     """Append the catalog's price snapshot under ``run_id`` and return the whole history.
 
     The default run is the newest published run that has no snapshot in the
-    history yet. Appending the same run again replaces its folder.
+    history yet. Appending the same run again replaces its snapshot.
     """
     store = open_store(spark, data_dir, "history_append", work_dir)
     run = missing_history_run(spark, data_dir) if run_id is None else run_id
-    store.write(cat.price_snapshot(store.seed.catalog), "history", run)
+    attempt = store.start_attempt(run)
+    attempt.write(cat.price_snapshot(store.seed.catalog), "history")
+    attempt.complete(store.categories_before(run))
     return store.history()
 
 

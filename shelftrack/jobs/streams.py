@@ -37,6 +37,4 @@ def cycle_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None
     """The daily cycle applied to each run as its row arrives; returns the final catalog."""
     root = work_dir or storage.new_work_dir(spark, "cycle_stream")
     store = open_store(spark, data_dir, "cycle_stream", f"{root}/state")
-    return sj.run_cycle_stream(
-        spark, data_dir, store, t.runs(spark, data_dir), t.page_captures(spark, data_dir), root
-    )
+    return sj.run_cycle_stream(spark, data_dir, store, root)

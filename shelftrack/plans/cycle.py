@@ -1,18 +1,18 @@
 """The daily cycle: reset, ingest, gate, upsert, snapshot, over run-keyed state.
 
-State lives in ordinary Parquet folders under one root, one folder per run
-and table::
-
-    categories/run_id=R   category work state after run R (written last)
-    staging/run_id=R      the run's sightings
-    catalog/run_id=R      catalog snapshot after R (only when R published)
-    history/snapshot_run_id=R   price snapshot appended by R
-    events/run_id=R       progress and error events of R
-
-A run counts as completed once its category folder is complete, so readers
-take as previous state only completed runs with smaller ids. A run that
-stops half way leaves its earlier snapshots readable, and running it again
-overwrites exactly its own folders: replaying a run is harmless.
+State lives in ordinary Parquet folders under one root. Every attempt at a run
+writes to folders of its own::
+
+    staging/run_id=R/attempt=N      the run's sightings
+    catalog/run_id=R/attempt=N      catalog snapshot after R (only when R published)
+    history/snapshot_run_id=R/attempt=N   price snapshot appended by R
+    events/run_id=R/attempt=N       progress and error events of R
+    categories/run_id=R/attempt=N   category work state after run R (written last)
+
+The category folder, written last, completes an attempt. Readers see only the
+newest completed attempt of each run, so an attempt that fails or stops half way
+changes nothing they see, also when the run had been completed before. Folders
+of replaced attempts stay, for readers that still use them.
 """
 
 from __future__ import annotations
@@ -45,67 +45,108 @@ class Seed:
     history: DataFrame
 
 
+RUN_COLUMN = {"history": "snapshot_run_id"}  # the other tables use run_id
+TABLES = {
+    "staging": STAGING, "catalog": CATALOG, "history": PRICE_HISTORY, "events": RUN_EVENTS, "categories": CATEGORIES,
+}
+
+
 class StateStore:
     def __init__(self, spark: SparkSession, root: str, seed: Seed):
         self.spark = spark
         self.root = root.rstrip("/")
         self.seed = seed
 
-    def path(self, table: str, run_id: int) -> str:
-        column = "snapshot_run_id" if table == "history" else "run_id"
-        return f"{self.root}/{table}/{column}={run_id}"
+    def _run_path(self, table: str, run_id: int) -> str:
+        return f"{self.root}/{table}/{RUN_COLUMN.get(table, 'run_id')}={run_id}"
+
+    def path(self, table: str, run_id: int, attempt: int) -> str:
+        return f"{self._run_path(table, run_id)}/attempt={attempt}"
+
+    def _attempts(self, table: str, run_id: int) -> list[int]:
+        return storage.partition_values(self.spark, self._run_path(table, run_id), "attempt")
 
-    def _complete(self, table: str) -> list[int]:
-        column = "snapshot_run_id" if table == "history" else "run_id"
-        runs = storage.partition_values(self.spark, f"{self.root}/{table}", column)
-        return [r for r in runs if storage.is_complete(self.spark, self.path(table, r))]
+    def _is_complete(self, table: str, run_id: int, attempt: int) -> bool:
+        return storage.is_complete(self.spark, self.path(table, run_id, attempt))
+
+    def completed_attempts(self) -> dict[int, int]:
+        """The newest completed attempt of each completed run, by run id."""
+        newest = {}
+        for run_id in storage.partition_values(self.spark, f"{self.root}/categories", "run_id"):
+            done = [n for n in self._attempts("categories", run_id) if self._is_complete("categories", run_id, n)]
+            if done:
+                newest[run_id] = done[-1]
+        return newest
 
     def completed_runs(self) -> list[int]:
-        return self._complete("categories")
+        return list(self.completed_attempts())
+
+    def start_attempt(self, run_id: int) -> Attempt:
+        """A new attempt at a run, numbered after all earlier ones, failed ones included."""
+        used = [n for table in TABLES for n in self._attempts(table, run_id)]
+        return Attempt(self, run_id, max(used, default=0) + 1)
+
+    def read(self, table: str, attempts: dict[int, int]) -> DataFrame:
+        """Rows of one table written by the given attempts (run id to attempt number)."""
+        schema = TABLES[table]
+        reader = self.spark.read.schema(schema)
+        if table in RUN_COLUMN:  # its run id is kept in the folder name only
+            reader = reader.option("basePath", f"{self.root}/{table}")
+        paths = [self.path(table, run_id, n) for run_id, n in attempts.items()]
+        return reader.parquet(*paths).select(*schema.fieldNames())
 
-    def _read(self, table: str, run_id: int, schema) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path(table, run_id))
+    def _completed(self, table: str, run_id: int) -> DataFrame:
+        return self.read(table, {run_id: self.completed_attempts()[run_id]})
 
     def categories_before(self, run_id: int) -> DataFrame:
         done = [r for r in self.completed_runs() if r < run_id]
-        return self._read("categories", done[-1], CATEGORIES) if done else self.seed.categories
+        return self._completed("categories", done[-1]) if done else self.seed.categories
 
     def categories_after(self, run_id: int) -> DataFrame:
-        return self._read("categories", run_id, CATEGORIES)
+        return self._completed("categories", run_id)
 
     def catalog_before(self, run_id: int) -> DataFrame:
-        done = set(r for r in self.completed_runs() if r < run_id)
-        published = [r for r in self._complete("catalog") if r in done]
-        return self._read("catalog", published[-1], CATALOG) if published else self.seed.catalog
+        for run, attempt in reversed(self.completed_attempts().items()):
+            if run < run_id and self._is_complete("catalog", run, attempt):
+                return self.read("catalog", {run: attempt})
+        return self.seed.catalog
 
     def current_catalog(self) -> DataFrame:
         done = self.completed_runs()
         return self.catalog_before(done[-1] + 1) if done else self.seed.catalog
 
     def staging(self, run_id: int) -> DataFrame:
-        return self._read("staging", run_id, STAGING)
-
-    def catalog(self, run_id: int) -> DataFrame:
-        return self._read("catalog", run_id, CATALOG)
+        return self._completed("staging", run_id)
 
     def history(self) -> DataFrame:
-        appended = self._complete("history")
+        """The seed's price history and the snapshots of completed runs, which replace the seed's."""
+        appended = {r: n for r, n in self.completed_attempts().items() if self._is_complete("history", r, n)}
         seed = self.seed.history.select(*PRICE_HISTORY.fieldNames())
         if not appended:
             return seed
-        kept = seed.where(~F.col("snapshot_run_id").isin(appended))
-        added = (
-            self.spark.read.schema(PRICE_HISTORY)
-            .option("basePath", f"{self.root}/history")
-            .parquet(*[self.path("history", r) for r in appended])
-        )
-        return kept.unionByName(added.select(*PRICE_HISTORY.fieldNames()))
+        kept = seed.where(~F.col("snapshot_run_id").isin(list(appended)))
+        return kept.unionByName(self.read("history", appended))
 
     def events(self, run_id: int) -> DataFrame:
-        return self._read("events", run_id, RUN_EVENTS)
+        return self._completed("events", run_id)
+
+
+@dataclass
+class Attempt:
+    """One attempt at a run; readers of the store see its tables once it is completed."""
+
+    store: StateStore
+    run_id: int
+    number: int
+
+    def write(self, df: DataFrame, table: str) -> DataFrame:
+        """Write one table of the attempt and return it as written."""
+        df.write.parquet(self.store.path(table, self.run_id, self.number))
+        return self.store.read(table, {self.run_id: self.number})
 
-    def write(self, df: DataFrame, table: str, run_id: int) -> None:
-        df.write.mode("overwrite").parquet(self.path(table, run_id))
+    def complete(self, categories: DataFrame) -> None:
+        """Write the category state after the run, which makes this the run's valid attempt."""
+        self.write(categories, "categories")
 
 
 def run_start(runs: DataFrame, run_id: int) -> datetime:
@@ -163,8 +204,7 @@ def daily_cycle(
 ) -> bool:
     """Apply one run to the store; returns whether the catalog was published.
 
-    Order: stale reset, staging of the run emptied and refilled, new category
-    state, gate; when the gate opens, a new catalog snapshot and then a price
+    Order: stale reset, staging of the run, new category state, gate; when the gate opens, a new catalog snapshot and then a price
     snapshot tagged with the run; events; the category state last, which
     marks the run completed. ``stop_after`` (``"staging"``, ``"catalog"`` or
     ``"history"``) stops the run after that step, as a crash would.
@@ -174,26 +214,22 @@ def daily_cycle(
     if started_at is None:
         started_at = run_start(runs, run_id)
     ing = ingest_listings(store.categories_before(run_id), captures, run_id, started_at, stale_after)
-    store.write(ing.staging, "staging", run_id)
+    attempt = store.start_attempt(run_id)
+    staged = attempt.write(ing.staging, "staging")
     if stop_after == "staging":
         raise StopRequested("staging")
     categories_after = ing.categories_after.checkpoint()
     gate = cs.publish_gate(categories_after).first()["gate"]
     if gate:
-        staged = store.staging(run_id)
-        new_catalog = cat.catalog_upsert(
-            store.catalog_before(run_id), cat.latest_per_item(staged), started_at
-        )
-        store.write(new_catalog, "catalog", run_id)
+        upserted = cat.catalog_upsert(store.catalog_before(run_id), cat.latest_per_item(staged), started_at)
+        catalog = attempt.write(upserted, "catalog")
         if stop_after == "catalog":
             raise StopRequested("catalog")
-        snapshot = cat.price_snapshot(store.catalog(run_id))
-        store.write(snapshot, "history", run_id)
+        attempt.write(cat.price_snapshot(catalog), "history")
         if stop_after == "history":
             raise StopRequested("history")
-    events = run_events(ing, run_id, gate)
-    store.write(events, "events", run_id)
-    store.write(categories_after, "categories", run_id)
+    attempt.write(run_events(ing, run_id, gate), "events")
+    attempt.complete(categories_after)
     return bool(gate)
 
 

@@ -17,7 +17,7 @@ from shelftrack.operators.history import latest_prices
 from shelftrack.plans import cycle as cy
 from shelftrack.plans.crawl import CrawlAnalysis
 from shelftrack.schemas import CAPTURE_KEY, STAGING, STAGING_COLUMNS
-from shelftrack.sources import storage
+from shelftrack.sources import storage, tables
 from shelftrack.streaming.runner import drain, stream_table
 
 
@@ -114,9 +114,9 @@ def run_failure_windows(spark: SparkSession, data_dir: str, work_dir: str, max_f
     def write(df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{out}/version={batch_id}")
 
+    windows = failure_windows(stream_table(spark, data_dir, "page_captures", max_files))
     q = (
-        failure_windows(stream_table(spark, data_dir, "page_captures", max_files))
-        .writeStream.outputMode("complete")
+        windows.writeStream.outputMode("complete")
         .option("checkpointLocation", f"{work_dir}/checkpoints/failure_windows")
         .foreachBatch(write)
         .trigger(availableNow=True)
@@ -125,6 +125,8 @@ def run_failure_windows(spark: SparkSession, data_dir: str, work_dir: str, max_f
     drain(q)
     versions = [v for v in storage.partition_values(spark, out, "version")
                 if storage.is_complete(spark, f"{out}/version={v}")]
+    if not versions:
+        return spark.createDataFrame([], windows.schema)
     return spark.read.parquet(f"{out}/version={versions[-1]}")
 
 
@@ -209,43 +211,45 @@ class CycleSink:
     Runs are applied in run-id order within a batch. A run without captures is
     skipped; a run starting before an already applied run is rejected and
     changes nothing; a run already completed in the store (a replayed batch)
-    is not applied again.
+    is not applied again. The tables are opened anew for every batch, because a
+    DataFrame does not see files added after it was opened.
     """
 
-    def __init__(self, store: cy.StateStore, runs: DataFrame, captures: DataFrame):
+    def __init__(self, store: cy.StateStore, data_dir: str):
         self.store = store
-        self.runs = runs
-        self.captures = captures
+        self.data_dir = data_dir
         self.rejected: list[int] = []
 
-    def _newest_applied_start(self):
+    def _newest_applied_start(self, runs: DataFrame):
         done = self.store.completed_runs()
         if not done:
             return None
-        return self.runs.where(F.col("run_id").isin(done)).agg(F.max("started_at")).first()[0]
+        return runs.where(F.col("run_id").isin(done)).agg(F.max("started_at")).first()[0]
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         arrived = batch.select("run_id", "started_at").orderBy("run_id").collect()
         if not arrived:
             return
+        runs = tables.runs(self.store.spark, self.data_dir)
+        captures = tables.page_captures(self.store.spark, self.data_dir)
         captured = set(
-            r[0] for r in self.captures.where(F.col("run_id").isin([a["run_id"] for a in arrived]))
+            r[0] for r in captures.where(F.col("run_id").isin([a["run_id"] for a in arrived]))
             .select("run_id").distinct().collect()
         )
         for row in arrived:
             run_id, started = row["run_id"], row["started_at"]
             if run_id not in captured or run_id in self.store.completed_runs():
                 continue
-            newest = self._newest_applied_start()
+            newest = self._newest_applied_start(runs)
             if newest is not None and started < newest:
                 self.rejected.append(run_id)
                 continue
-            cy.daily_cycle(self.store, self.runs, self.captures, run_id, started_at=started)
+            cy.daily_cycle(self.store, runs, captures, run_id, started_at=started)
 
 
-def run_cycle_stream(spark: SparkSession, data_dir: str, store: cy.StateStore, runs: DataFrame,
-                     captures: DataFrame, work_dir: str, max_files: int | None = None) -> DataFrame:
-    sink = CycleSink(store, runs, captures)
+def run_cycle_stream(spark: SparkSession, data_dir: str, store: cy.StateStore, work_dir: str,
+                     max_files: int | None = None) -> DataFrame:
+    sink = CycleSink(store, data_dir)
     q = (
         stream_table(spark, data_dir, "runs", max_files)
         .writeStream.option("checkpointLocation", f"{work_dir}/checkpoints/cycle")

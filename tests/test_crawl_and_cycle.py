@@ -5,6 +5,7 @@ All categories, items and prices here are made up for the tests.
 
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from pages import EMPTY_PAGE, capture, captures_df, card_html, page_html
@@ -150,6 +151,30 @@ def test_cycle_replay_leaves_same_tables(spark, work_dir):
     assert store.categories_after(7).where(F.col("category_idx") == 2).first().updated_at is not None
 
 
+def test_failed_rerun_keeps_the_published_catalog(spark, work_dir, monkeypatch):
+    started = datetime(2024, 6, 10)
+    runs = spark.createDataFrame([(7, started, None)], RUNS)
+    captures = captures_df(spark, [capture(7, 1, 1, 1, body=OK_PAGE), capture(7, 1, 2, 1, body=EMPTY_PAGE)])
+    seed = cy.Seed(_categories(spark, [(1, 100, "x", 0, None)]), cy.empty(spark, CATALOG), cy.empty(spark, PRICE_HISTORY))
+    store = cy.StateStore(spark, work_dir, seed)
+    assert cy.daily_cycle(store, runs, captures, 7)
+    published = sorted(r.item_id for r in store.current_catalog().collect())
+    assert published == ["11", "12"]
+
+    upsert = cat.catalog_upsert
+    with monkeypatch.context() as m:
+        failing = F.raise_error(F.lit("disk full")).cast("string")
+        m.setattr(cat, "catalog_upsert", lambda *args: upsert(*args).withColumn("item_id", failing))
+        with pytest.raises(Exception, match="disk full"):
+            cy.daily_cycle(store, runs, captures, 7)
+    assert sorted(r.item_id for r in store.current_catalog().collect()) == published
+    assert store.history().count() == 2
+
+    assert cy.daily_cycle(store, runs, captures, 7)
+    assert sorted(r.item_id for r in store.current_catalog().collect()) == published
+    assert store.history().count() == 2
+
+
 def test_one_pass_replay_equals_run_by_run(spark, sf0001):
     from compare import assert_same_rows, spark_rows
     from shelftrack.jobs import cycle as jobs

@@ -1,15 +1,18 @@
 """Streaming jobs equal their batch counterparts and survive restarts; capture sources round-trip."""
 
 import os
+from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, spark_rows
+from pages import EMPTY_PAGE, capture, captures_df, card_html, page_html
 from shelftrack.jobs import crawl, cycle, prices, streams
 from shelftrack.operators import history as h
-from shelftrack.schemas import PAGE_CAPTURES
+from shelftrack.schemas import CATALOG, CATEGORIES, PAGE_CAPTURES, PRICE_HISTORY, RUNS
 from shelftrack.sources import captures as cap
 from shelftrack.sources import tables as t
+from shelftrack.streaming.jobs import CycleSink
 
 
 def _same(a, b):
@@ -54,6 +57,31 @@ def test_cycle_stream_equals_batch_replay(spark, sf0001, work_dir):
     _same(again, streamed)
 
 
+def test_cycle_stream_sees_captures_added_later_and_rejects_older_runs(spark, work_dir):
+    data, start = f"{work_dir}/data", datetime(2024, 6, 10)
+    tables = {"categories": (CATEGORIES, [(1, 100, "x", 0, None)]), "catalog_current": (CATALOG, []),
+              "price_history": (PRICE_HISTORY, [])}
+    for name, (schema, rows) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{data}/{name}.parquet")
+
+    def arrive(run_id, started_at):
+        page = page_html([card_html("11", "a", "100")])
+        captures_df(spark, [capture(run_id, 1, 1, 1, body=page), capture(run_id, 1, 2, 1, body=EMPTY_PAGE)]
+                    ).write.mode("append").parquet(f"{data}/page_captures.parquet")
+        spark.createDataFrame([(run_id, started_at, None)], RUNS).write.mode("append").parquet(f"{data}/runs.parquet")
+
+    arrive(1, start)
+    store = cycle.open_store(spark, data, "cycle_stream", f"{work_dir}/state")
+    sink = CycleSink(store, data)
+    sink.process(t.runs(spark, data), 0)
+    assert store.completed_runs() == [1]
+    arrive(2, start + timedelta(days=3))
+    arrive(3, start + timedelta(days=1))
+    sink.process(t.runs(spark, data).where("run_id > 1"), 1)
+    assert store.completed_runs() == [1, 2] and sink.rejected == [3]
+    assert {r.written_at for r in store.current_catalog().collect()} == {start + timedelta(days=3)}
+
+
 def test_history_append_is_idempotent(spark, sf001, work_dir):
     once = cycle.history_append(spark, sf001, work_dir=work_dir).count()
     twice = cycle.history_append(spark, sf001, work_dir=work_dir).count()
