@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, data_dir)`` with the columns of the documents
-table and returns them again; the last returns the packed pieces. Between
-stages the documents are written as Parquet and read again.
+table and returns them again; the last returns the packed pieces with their
+token ids. Between stages the documents are written as Parquet and read again.
 """
 
 from __future__ import annotations

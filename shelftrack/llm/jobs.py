@@ -31,7 +31,8 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 1024 tokens."""
     ranks = byte_bpe.read_ranks(spark, byte_bpe.default_rank_file())
-    return packing.pack_documents(_documents(spark, data_dir), ranks)
+    packed = packing.pack_documents(_documents(spark, data_dir), ranks)
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def encode_and_decode(spark: SparkSession, data_dir: str) -> DataFrame:

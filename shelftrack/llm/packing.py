@@ -136,11 +136,11 @@ def place_pieces(pieces: DataFrame, order: list[str], capacity: int) -> DataFram
 
 def pack_documents(documents: DataFrame, ranks: dict[bytes, int], key: str = "doc_id", text: str = "text",
                    capacity: int = 1024, end_id: int = 2) -> DataFrame:
-    """One row per piece: key, ``piece``, ``start``, ``length``, ``ids_crc32``, ``sequence_id``, ``offset``.
+    """One row per piece: key, ``piece``, ``start``, ``length``, ``ids`` (4 bytes each), ``sequence_id``, ``offset``.
 
-    A NULL or empty text is a piece of one id. An empty table gives an empty result.
+    The ids of a sequence are those of its pieces in the order of ``offset``. A NULL or empty text is a piece of one id. An empty table gives an empty result.
     """
     pieces = cut_pieces(encode(documents, key, text, ranks), key, capacity, end_id)
     path = new_work_dir(documents.sparkSession, "packing")
-    pieces.select(key, "piece", "start", "length", F.crc32("ids").alias("ids_crc32")).write.parquet(path)
+    pieces.write.parquet(path, compression="zstd")
     return place_pieces(documents.sparkSession.read.parquet(path), [key, "piece", "start"], capacity)

@@ -2,12 +2,14 @@
 
 import random
 
+import numpy as np
+
 import corpus_pipeline
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
 
-def test_stages(spark, tmp_path):
+def test_stages(spark, tmp_path, ranks):
     rng = random.Random(12)
     vocabulary = {"en": "the of and river house stone garden winter window letter".split(),
                   "de": "der und das Haus Fluss Stein Garten Winter Fenster Brief".split()}
@@ -26,5 +28,10 @@ def test_stages(spark, tmp_path):
     left = {r.doc_id: r for r in docs.collect()}
     assert sorted(left) == [*range(40), 60]
     assert left[60].text.endswith("write to [email]") and left[60].lang == "en" and left[60].n_chars == len(left[60].text)
-    packed = corpus_pipeline.run(spark, str(tmp_path))
-    assert {r.doc_id for r in packed.collect()} == set(left)
+    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {r.doc_id for r in packed} == set(left)
+    tokens, ids = {rank: token for token, rank in ranks.items()}, dict.fromkeys(left, b"")
+    for r in sorted(packed, key=lambda r: r.start):
+        ids[r.doc_id] += r.ids
+    texts = {i: b"".join(tokens[n] for n in np.frombuffer(x, "<u4")[:-1].tolist()).decode() for i, x in ids.items()}  # the last id ends the document
+    assert texts == {i: r.text for i, r in left.items()}

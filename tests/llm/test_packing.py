@@ -1,7 +1,6 @@
 """Pieces cover each document, fill sequences without gaps, and need few sequences."""
 
 import random
-import zlib
 from collections import defaultdict
 
 import numpy as np
@@ -44,7 +43,7 @@ def test_documents_fill_sequences(spark, ranks):
         ids, at = encode(text or "") + [2], 0
         for r in sorted(by_doc[doc], key=lambda r: r.piece):
             part = ids[at: at + r.length]
-            assert r.start == at and r.ids_crc32 == zlib.crc32(np.array(part, "<u4").tobytes())
+            assert r.start == at and r.ids == np.array(part, "<u4").tobytes()
             at += r.length
         assert at == len(ids) and len(by_doc[doc]) == -(-len(ids) // 32)
     for parts in by_sequence.values():
