@@ -1,12 +1,12 @@
 """Groups of near-duplicate embeddings, found through spherical caps.
 
-Directions spread over the sphere act as filters: a vector belongs to every
-filter whose direction it exceeds a threshold with (the cap around it). Near vectors
-share most of their caps. The directions are a product code: one of ``n`` random
+Directions spread over the sphere act as filters: a vector belongs to the
+``CAPS_PER_VECTOR`` filters whose directions are nearest to it. Near vectors share
+some of them. The directions are a product code: one of ``n`` random
 orthogonal directions for the first half of the dimensions, combined with one of
 ``n`` for the second half. ``2 n`` products per vector thus score ``n * n`` filters, and
-the sorted half scores list all filters above the threshold without trying
-the others.
+the best directions of both halves give the best filters without trying the
+others.
 
 Vectors that meet in a filter are compared by cosine in double precision. A pair
 that meets several times counts in its smallest common filter only. Equal
@@ -39,30 +39,44 @@ def half_code(dimensions: int, count: int, seed: int) -> np.ndarray:
     return np.concatenate(turns, axis=1)[:, :count]
 
 
-def caps(vectors: np.ndarray, per_half: int) -> list[np.ndarray]:
-    """Sorted numbers of the filters that each unit vector exceeds; its best filter is always among them."""
+def _best(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Columns and values of each row's ``CAPS_PER_VECTOR`` highest scores, highest first."""
+    order = np.argsort(-scores, axis=1, kind="stable")[:, :CAPS_PER_VECTOR]
+    return order, np.take_along_axis(scores, order, axis=1)
+
+
+def caps(vectors: np.ndarray, per_half: int) -> np.ndarray:
+    """Sorted numbers of the ``CAPS_PER_VECTOR`` filters nearest to each unit vector (all, if there are fewer)."""
     size = vectors.shape[1]
     if size < 2:
-        return [np.zeros(1, np.int64)] * len(vectors)
+        return np.zeros((len(vectors), 1), np.int64)
     cut = size // 2
-    one, other = vectors[:, :cut] @ half_code(cut, per_half, 1), vectors[:, cut:] @ half_code(size - cut, per_half, 2)
-    share = min(0.5, CAPS_PER_VECTOR / per_half**2)  # of all filters, for a vector of random direction
-    low, high = 0.0, 10.0
-    for _ in range(50):  # the normal distribution's upper quantile
-        middle = (low + high) / 2
-        low, high = (middle, high) if math.erfc(middle / math.sqrt(2)) / 2 > share else (low, middle)
-    threshold = low * math.sqrt(2 / size)
-    order = np.argsort(-other, axis=1)
-    found = []
-    for a, b, by in zip(one, other, order):
-        limit = min(threshold, a.max() + b.max())
-        n = np.searchsorted(-b[by], a - limit, side="right")
-        best = a.argmax()
-        n[best] = max(n[best], 1)
-        first = np.repeat(np.arange(per_half), n)
-        second = by[np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)]
-        found.append(np.sort(first * per_half + second))
-    return found
+    first, one = _best(vectors[:, :cut] @ half_code(cut, per_half, 1))
+    second, other = _best(vectors[:, cut:] @ half_code(size - cut, per_half, 2))
+    # The i-th best direction with the j-th best has i * j - 1 filters above it.
+    places = range(first.shape[1])
+    i, j = np.array([(i, j) for i in places for j in places if (i + 1) * (j + 1) <= CAPS_PER_VECTOR]).T
+    best, _ = _best(one[:, i] + other[:, j])
+    return np.sort(np.take_along_axis(first[:, i] * per_half + second[:, j], best, axis=1), axis=1)
+
+
+def directions_per_half(size: int, count: int, least: float) -> int:
+    """How many directions per half suit ``count`` vectors, but so few that near ones still share filters.
+
+    In few dimensions many filters lie closer together than near vectors do. So the number is lowered until
+    at most one in 1000 random pairs with a cosine of exactly ``least`` has no filter in common.
+    """
+    per_half = max(8, math.ceil(math.sqrt(count * CAPS_PER_VECTOR / VECTORS_PER_CAP))) if size > 3 else 1
+    rng = np.random.default_rng(3)
+    one, away = _unit(rng.standard_normal((4000, size))), rng.standard_normal((4000, size))
+    while per_half**2 > CAPS_PER_VECTOR:
+        across = _unit(away - (away * one).sum(axis=1, keepdims=True) * one)
+        other = least * one + math.sqrt(max(0, 1 - least**2)) * across
+        both = np.sort(np.concatenate([caps(one, per_half), caps(other, per_half)], axis=1), axis=1)
+        if (both[:, 1:] == both[:, :-1]).any(axis=1).mean() >= 0.999:
+            return per_half
+        per_half = per_half * 4 // 5
+    return 1
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -112,7 +126,7 @@ def near_vector_groups(embeddings: DataFrame, key: str = "vec_id", vector: str =
     distinct = usable.groupBy("vector").agg(F.min("key").alias("first"), F.count(F.lit(1)).alias("copies"))
     distinct.write.parquet(f"{root}/distinct")
     distinct = spark.read.parquet(f"{root}/distinct")
-    per_half = max(8, math.ceil(math.sqrt(distinct.count() * CAPS_PER_VECTOR / VECTORS_PER_CAP)))
+    per_half = {size: directions_per_half(size, n, least) for size, n in distinct.groupBy(F.size("vector")).count().collect()}
 
     def decode(batches):
         for batch in batches:
@@ -122,7 +136,7 @@ def near_vector_groups(embeddings: DataFrame, key: str = "vec_id", vector: str =
                 for size in np.unique(sizes).tolist():
                     own = part.filter(pa.array(sizes == size))
                     vectors = own.column(0).flatten().to_numpy().reshape(-1, size)
-                    found = caps(_unit(vectors), per_half)
+                    found = caps(_unit(vectors), per_half[size])
                     yield pa.RecordBatch.from_arrays(
                         [own.column(1), own.column(2), pa.array([size] * len(own), pa.int32()), pa.array([v.tobytes() for v in vectors], pa.binary()),
                          pa.array([c.tobytes() for c in found], pa.binary()), pa.array([c.tolist() for c in found], pa.list_(pa.int64()))],

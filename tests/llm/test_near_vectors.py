@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from shelftrack.llm import near_vectors
-from shelftrack.llm.near_vectors import near_vector_groups
+from shelftrack.llm.near_vectors import caps, directions_per_half, near_vector_groups
 
 
 @pytest.mark.parametrize("block", [2000, 9])
@@ -31,5 +31,19 @@ def test_equal_to_all_cosines(spark, monkeypatch, block):
     assert all(r.kept == (r.vec_id == r.component_id) for r in got.values()) and len(got) == len(rows)
 
 
+@pytest.mark.parametrize("size", [2, 4, 8, 64])
+@pytest.mark.parametrize("count", [5_000, 3_000_000])
+def test_near_vectors_share_filters_in_large_tables(size, count):
+    rng = np.random.default_rng(size)
+    one, away = rng.standard_normal((2, 3000, size))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    away -= (away * one).sum(axis=1, keepdims=True) * one
+    other = 0.95 * one + np.sqrt(1 - 0.95**2) * away / np.linalg.norm(away, axis=1, keepdims=True)
+    per_half = directions_per_half(size, count, 0.95)
+    shared = [len(np.intersect1d(a, b)) > 0 for a, b in zip(caps(one, per_half), caps(other, per_half))]
+    assert np.mean(shared) > 0.997
+    assert size < 64 or per_half**2 > count / 20  # still enough filters to keep each small
+
+
 def test_no_vectors(spark):
     assert near_vector_groups(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
