@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shelftrack.llm import (
     byte_bpe,
+    fill_in_middle,
     language_id,
     near_documents,
     near_passages,
@@ -20,6 +21,7 @@ from shelftrack.llm import (
     personal_data,
     quality_rules,
     repeated_passages,
+    sentence_pieces,
 )
 from shelftrack.sources.tables import table_path
 
@@ -101,3 +103,20 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove passages of 200 bytes that occur elsewhere from every document."""
     cleaned = repeated_passages.remove_repeated_passages(_documents(spark, data_dir).select("doc_id", "text"))
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def fill_in_middle_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rearrange every document for filling in its middle, and restore it again."""
+    made = fill_in_middle.fill_in_middle(_documents(spark, data_dir).select("doc_id", "text"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(fill_in_middle.restore("output", "form"), 256).alias("restored_sha256"))
+
+
+def encode_and_decode_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document with the SentencePiece model, decode the ids, and return the number of ids and digests of both."""
+    model = sentence_pieces.read_model(sentence_pieces.default_model_file())
+    encoded = sentence_pieces.encode(_documents(spark, data_dir).select("doc_id", "text"), "text", model)
+    listed = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return sentence_pieces.decode(encoded, "ids", model).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
