@@ -13,8 +13,8 @@ A card is any element whose class attribute holds the whole token
 descendant text of the elements carrying the class tokens of the fields
 below, the card's own link and id attributes, and the ``src`` of each ``img``
 that is a direct child of an element with class token ``image``. Comments and
-the contents of ``script`` and ``style`` never yield cards (they are skipped
-as opaque text). Entities in text and attribute values are decoded.
+the contents of elements that hold only text, such as ``script``, ``style`` and ``textarea``,
+never yield cards. Entities in text and attribute values are decoded.
 
 The scanner does no HTML5 tree repair; it keeps its own element stack: void
 elements are never opened, an end tag closes every element opened after its
@@ -111,7 +111,8 @@ class _Element:
 
 _MARKUP = re.compile(
     r"""
-      <!--.*?(?:-->|\Z)                                   # comment
+      <!--(?:-?>|.*?(?:--!?>|\Z))                          # comment, also one closed at once
+    | </(?![a-zA-Z])[^>]*>                                # an end tag without a name counts as a comment
     | <![^>]*>                                            # declaration
     | <\?[^>]*>                                           # processing instruction
     | </(?P<end>[a-zA-Z][^\s/>]*)[^>]*>                    # end tag
@@ -123,7 +124,9 @@ _MARKUP = re.compile(
 _ATTR = re.compile(r"""([^\s/>][^\s/>=]*+)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|([^\s>"'][^\s>]*)))?""")
 # Markup that only a missing ">" keeps from matching: the rest of the page belongs to it.
 _UNENDED = re.compile(r"<(?:/?[a-zA-Z]|[!?])")
-_RAW_TEXT = ("script", "style")
+# Elements whose content is text only, and whether entities are decoded in it.
+_RAW_TEXT = {"script": False, "style": False, "xmp": False, "iframe": False, "noembed": False, "noframes": False,
+             "textarea": True, "title": True}
 
 
 def _attributes(raw: str) -> dict[str, str]:
@@ -253,7 +256,7 @@ class CardScanner:
                 if tag in _RAW_TEXT:
                     close = re.compile(rf"</{tag}[\s/>]", re.I).search(doc, pos)
                     stop = close.start() if close else n
-                    self.text(doc[pos:stop], decode=False)
+                    self.text(doc[pos:stop], decode=_RAW_TEXT[tag])
                     if close is None:
                         return
                     pos = doc.find(">", close.start())

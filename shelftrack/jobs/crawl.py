@@ -58,8 +58,7 @@ def staging_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_url(captures: DataFrame) -> str | None:
     """URL of the first capture (by key) answered with 200 that shows a card."""
-    parsed = ex.with_card_stats(ex.parse_captures(captures.where(F.col("http_status") == 200)))
-    row = parsed.where(F.col("n_cards") > 0).orderBy(*CAPTURE_KEY).select("url").first()
+    row = ex.parse_pages(captures.where(F.col("http_status") == 200)).where(F.col("n_cards") > 0).orderBy(*CAPTURE_KEY).select("url").first()
     return None if row is None else row[0]
 
 
@@ -75,20 +74,20 @@ def product_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    o = CrawlAnalysis.of(t.page_captures(spark, data_dir), materialize=False).outcomes
+    o = CrawlAnalysis.of_pages(t.page_captures(spark, data_dir)).outcomes
     return o.select(*CAPTURE_KEY, "http_status", "n_cards", "outcome")
 
 
 def resolve_retries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return CrawlAnalysis.of(t.page_captures(spark, data_dir), materialize=False).resolved
+    return CrawlAnalysis.of_pages(t.page_captures(spark, data_dir)).resolved.drop(ex.ROW)
 
 
 def accepted_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return CrawlAnalysis.of(t.page_captures(spark, data_dir), materialize=False).accepted
+    return CrawlAnalysis.of_pages(t.page_captures(spark, data_dir)).accepted.drop(ex.ROW)
 
 
 def crawl_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _health(CrawlAnalysis.of(t.page_captures(spark, data_dir)))
+    return _health(CrawlAnalysis.of_pages(t.page_captures(spark, data_dir)))
 
 
 def failure_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelftrack.functions.text import floor_div_micros
-from shelftrack.operators.extract import with_card_stats
+from shelftrack.operators.extract import ROW
 from shelftrack.schemas import CAPTURE_KEY, DONE, ERROR, PAGE_CAPTURES, RUNNING
 
 OK, EMPTY, FATAL, RETRY = "ok", "empty", "fatal", "retry"
@@ -30,10 +30,13 @@ def is_2xx(status: Column) -> Column:
 
 
 def page_summaries(parsed: DataFrame) -> DataFrame:
-    """One small row per parsed capture: key, status, time, card count and image check."""
-    return with_card_stats(parsed).select(
-        *CAPTURE_KEY, "url", "http_status", "error_name", "fetched_at", "n_cards", "all_images"
-    )
+    """One small row per capture attempt: key, status, time, card count and image check.
+
+    Copies of a capture are dropped; ``row`` is that of the copy kept.
+    """
+    return parsed.select(
+        *CAPTURE_KEY, "url", "http_status", "error_name", "fetched_at", "n_cards", "all_images", ROW
+    ).dropDuplicates(CAPTURE_KEY)
 
 
 def page_outcomes(summaries: DataFrame) -> DataFrame:
@@ -61,7 +64,7 @@ def resolve_retries(outcomes: DataFrame) -> DataFrame:
         outcomes.where(F.col("outcome") != RETRY)
         .withColumn("_rn", F.row_number().over(w))
         .where(F.col("_rn") == 1)
-        .select(*PAGE_KEY, "attempt", "outcome", "n_cards", "fetched_at")
+        .select(*PAGE_KEY, "attempt", "outcome", "n_cards", "fetched_at", ROW)
     )
 
 
@@ -76,7 +79,7 @@ def accepted_pages(resolved: DataFrame) -> DataFrame:
         resolved.where((F.col("outcome") == OK) & (F.col("page") >= 1))
         .withColumn("_rank", F.row_number().over(w))
         .where(F.col("page") == F.col("_rank"))
-        .select(*PAGE_KEY, "attempt", "n_cards")
+        .select(*PAGE_KEY, "attempt", "n_cards", ROW)
     )
 
 

@@ -1,11 +1,15 @@
 """Product cards from captured listing pages.
 
 ``parse_captures`` is the one Python step: an Arrow batch function that
-replaces each capture's ``html`` with the array of raw cards found in it
-(one output row per capture, even without cards, so an empty result page
-stays visible to the crawl log). The page body never leaves that map stage:
-everything after it, including deduplication and joins, moves only the
-parsed cards. All conversions of card texts are native column expressions.
+replaces each capture's ``html`` with the raw cards found in it (one output
+row per capture, even without cards, so an empty result page stays visible to
+the crawl log). The page body never leaves that map stage. How many cards a page
+has, and whether all have an image, is found out there too, so crawl decisions
+need no cards at all. All conversions of card texts are native column expressions.
+
+A capture table may hold copies of a capture. They are told apart by a row number
+and dropped by a join with the numbers of the few that are too many, so that no
+card is sorted or grouped.
 """
 
 from __future__ import annotations
@@ -22,12 +26,15 @@ import shelftrack
 from shelftrack.functions.html_cards import scan_cards
 from shelftrack.functions.text import finite_or_null, js_number, js_trim, whole_or_null
 from shelftrack.schemas import CAPTURE_KEY, PAGE_CAPTURES, RAW_CARD, STAGING_COLUMNS
+from shelftrack.sources.storage import stored
 
 # Executors may not have this package installed: ship its code with the tasks.
 cloudpickle.register_pickle_by_value(sys.modules[shelftrack.__name__])
 
-_PARSED_FIELDS = [f for f in PAGE_CAPTURES.fields if f.name != "html"]
-PARSED_CAPTURES = T.StructType(_PARSED_FIELDS + [T.StructField("cards", T.ArrayType(RAW_CARD))])
+ROW = "row"  # tells the copies of a capture apart
+_PAGE_FIELDS = [f for f in PAGE_CAPTURES.fields if f.name != "html"] + [T.StructField(ROW, T.LongType())]
+PARSED_PAGES = T.StructType(_PAGE_FIELDS + [T.StructField("n_cards", T.IntegerType()), T.StructField("all_images", T.BooleanType())])
+PARSED_CAPTURES = T.StructType(PARSED_PAGES.fields + [T.StructField("cards", T.ArrayType(RAW_CARD))])
 
 _ARROW_CARD = pa.struct(
     [
@@ -36,24 +43,41 @@ _ARROW_CARD = pa.struct(
     ]
 )
 _ARROW_CARDS = pa.list_(_ARROW_CARD)
-_KEEP = [f.name for f in _PARSED_FIELDS]
+_KEEP = [f.name for f in _PAGE_FIELDS]
 
 
-def _scan_batches(batches):
-    for batch in batches:
-        bodies = batch.column(batch.schema.get_field_index("html")).to_pylist()
-        cards = pa.array([scan_cards(h) for h in bodies], type=_ARROW_CARDS)
-        columns = [batch.column(batch.schema.get_field_index(name)) for name in _KEEP]
-        yield pa.RecordBatch.from_arrays(columns + [cards], names=_KEEP + ["cards"])
+def _scan_batches(with_cards: bool):
+    names = (PARSED_CAPTURES if with_cards else PARSED_PAGES).fieldNames()
+
+    def run(batches):
+        for batch in batches:
+            found = [scan_cards(h) for h in batch.column(batch.schema.get_field_index("html")).to_pylist()]
+            columns = [batch.column(batch.schema.get_field_index(name)) for name in _KEEP]
+            columns.append(pa.array([len(cards) for cards in found], pa.int32()))
+            columns.append(pa.array([all(card["image_srcs"] for card in cards) for cards in found], pa.bool_()))
+            if with_cards:
+                columns.append(pa.array(found, _ARROW_CARDS))
+            yield pa.RecordBatch.from_arrays(columns, names)
+
+    return run
+
+
+def _numbered(captures: DataFrame) -> DataFrame:
+    return captures.select(*PAGE_CAPTURES.fieldNames(), F.monotonically_increasing_id().alias(ROW))
 
 
 def parse_captures(captures: DataFrame) -> DataFrame:
-    """Replace ``html`` by ``cards``: the raw cards of each capture, in page order.
+    """Replace ``html`` by the page's raw ``cards``, ``n_cards`` and ``all_images`` (every card has a direct image element).
 
     Select and filter the captures before calling this: the batch function is
-    opaque to the optimizer, so nothing is pushed through it.
+    opaque to the optimizer, so nothing is pushed through it. ``row`` is only stable once the result is stored.
     """
-    return captures.select(*[f.name for f in PAGE_CAPTURES.fields]).mapInArrow(_scan_batches, PARSED_CAPTURES)
+    return _numbered(captures).mapInArrow(_scan_batches(True), PARSED_CAPTURES)
+
+
+def parse_pages(captures: DataFrame) -> DataFrame:
+    """As :func:`parse_captures` without the cards themselves, for decisions about pages."""
+    return _numbered(captures).mapInArrow(_scan_batches(False), PARSED_PAGES)
 
 
 PARSE_PARTITIONS = "spark.shelftrack.parsePartitions"
@@ -68,21 +92,25 @@ def spread(captures: DataFrame) -> DataFrame:
     return captures.repartition(int(partitions)) if partitions else captures
 
 
-def distinct_parsed(parsed: DataFrame) -> DataFrame:
-    """One parsed row per capture attempt.
+MOST_BROADCAST = 500_000  # rows of a few numbers each
+
 
-    Rows with equal capture keys are exact copies in the capture table, so the
-    key decides; the shuffle carries parsed cards, never page bodies.
+def for_large_join(rows: DataFrame) -> DataFrame:
+    """``rows`` to look up while passing through a much larger table once.
+
+    Few enough rows go to every task. More are shuffled with the large table and hashed, which sorts neither.
     """
-    return parsed.dropDuplicates(CAPTURE_KEY)
+    return rows.hint("broadcast" if rows.count() <= MOST_BROADCAST else "shuffle_hash")
 
 
-def with_card_stats(parsed: DataFrame) -> DataFrame:
-    """Add ``n_cards`` and ``all_images`` (every card has a direct image element)."""
-    cards = F.coalesce(F.col("cards"), F.array())
-    return parsed.withColumn("n_cards", F.size(cards).cast("int")).withColumn(
-        "all_images", F.forall(cards, lambda c: F.size(c["image_srcs"]) > 0)
-    )
+def without_copies(parsed: DataFrame) -> DataFrame:
+    """One row per capture attempt of a stored parse.
+
+    Rows with equal capture keys are exact copies in the capture table, so the key decides.
+    """
+    copied = parsed.groupBy(*CAPTURE_KEY).agg(F.count(F.lit(1)).alias("n"), F.min(ROW).alias("first")).where("n > 1")
+    extra = parsed.select(*CAPTURE_KEY, ROW).join(copied, CAPTURE_KEY).where(F.col(ROW) != F.col("first")).select(ROW)
+    return parsed.join(for_large_join(extra), ROW, "left_anti")
 
 
 def explode_cards(parsed: DataFrame) -> DataFrame:
@@ -95,7 +123,7 @@ def explode_cards(parsed: DataFrame) -> DataFrame:
 def extract_cards(captures: DataFrame) -> DataFrame:
     """Every card of every distinct capture with a page body, with its raw texts."""
     bodies = captures.where(F.col("html").isNotNull())
-    return explode_cards(distinct_parsed(parse_captures(spread(bodies))))
+    return explode_cards(without_copies(stored(parse_captures(spread(bodies)), "parsed_captures")))
 
 
 CARD_KEY = CAPTURE_KEY + ["pos"]
@@ -165,11 +193,19 @@ IDX_CATEGORY = 1_000_000_000
 IDX_PAGE = 1_000
 
 
+def sighting_idx() -> Column:
+    """``category_idx * 10^9 + page * 10^3 + pos``; fails where a page or position doesn't fit its digits."""
+    page, pos = F.col("page").cast("long"), F.col("pos")
+    fits = page.between(0, IDX_CATEGORY // IDX_PAGE - 1) & (pos < IDX_PAGE)
+    idx = F.col("category_idx") * IDX_CATEGORY + page * IDX_PAGE + pos
+    problem = F.concat_ws(" ", F.lit("no row order for category, page and position"), "category_idx", "page", "pos")
+    return F.when(fits, idx).otherwise(F.raise_error(problem).cast("long"))
+
+
 def staging_rows(records: DataFrame, categories: DataFrame) -> DataFrame:
     """Flatten card records of accepted pages into staging rows.
 
-    ``idx = category_idx * 10^9 + page * 10^3 + pos`` orders sightings within a
-    run; the category code (written twice) comes from the categories
+    ``idx`` orders sightings within a run (see :func:`sighting_idx`); the category code (written twice) comes from the categories
     dimension, NULL when the category is unknown. Values that did not convert
     to finite numbers are stored as NULL.
     """
@@ -177,7 +213,7 @@ def staging_rows(records: DataFrame, categories: DataFrame) -> DataFrame:
     r = records.join(codes, "category_idx", "left")
     return r.select(
         "run_id",
-        (F.col("category_idx") * IDX_CATEGORY + F.col("page").cast("long") * IDX_PAGE + F.col("pos")).alias("idx"),
+        sighting_idx().alias("idx"),
         F.col("ids.item_id").alias("item_id"),
         "category_code",
         F.col("category_code").alias("category"),

@@ -1,11 +1,9 @@
 """One pass over captured pages: parse once, then derive every crawl decision.
 
-``CrawlAnalysis`` parses the given captures a single time. The page-level
-branch (outcomes, retries, accepted pages, how each category ended) works on
-small rows without cards; the card branch joins the parsed cards of accepted
-attempts only. Both branches read the same deduplicated parse, which is checkpointed
-to the shared checkpoint folder: page bodies are parsed exactly once per
-analysis, the lineage is cut there, and a lost executor costs a re-read of
+``CrawlAnalysis`` parses the given captures a single time and stores the result as
+Parquet in the shared work folder. The page-level branch (outcomes, retries,
+accepted pages, how each category ended) reads only a few numbers per page from it; the
+card branch reads the cards of accepted attempts. A lost executor costs a re-read of
 parsed cards rather than a re-parse.
 """
 
@@ -18,37 +16,39 @@ from pyspark.sql import functions as F
 
 from shelftrack.operators import crawl_log as cl
 from shelftrack.operators.extract import (
+    ROW,
     card_records,
-    distinct_parsed,
     explode_cards,
+    for_large_join,
     parse_captures,
+    parse_pages,
     spread,
     staging_rows,
 )
-from shelftrack.sources.storage import checkpoint_root
-from shelftrack.schemas import CAPTURE_KEY
+from shelftrack.sources.storage import stored
 
 
 @dataclass
 class CrawlAnalysis:
-    parsed: DataFrame  # distinct captures, cards instead of page bodies
+    parsed: DataFrame  # one row per capture, copies included
     summaries: DataFrame
     outcomes: DataFrame
     resolved: DataFrame
     accepted: DataFrame
 
     @classmethod
-    def of(cls, captures: DataFrame, materialize: bool = True) -> "CrawlAnalysis":
-        """Parse ``captures`` once; ``materialize`` checkpoints the parsed rows eagerly."""
-        return cls.from_parsed(parse_captures(spread(captures)), materialize)
+    def of(cls, captures: DataFrame) -> "CrawlAnalysis":
+        """Parse ``captures`` once and store their cards."""
+        return cls.from_parsed(stored(parse_captures(spread(captures)), "parsed_captures"))
 
     @classmethod
-    def from_parsed(cls, parsed: DataFrame, materialize: bool = False) -> "CrawlAnalysis":
-        """Analysis of already parsed captures (repeated attempts allowed)."""
-        parsed = distinct_parsed(parsed)
-        if materialize:
-            checkpoint_root(parsed.sparkSession)
-            parsed = parsed.checkpoint(eager=True)
+    def of_pages(cls, captures: DataFrame) -> "CrawlAnalysis":
+        """For page decisions only: no cards leave the parse."""
+        return cls.from_parsed(stored(parse_pages(spread(captures)), "parsed_pages"))
+
+    @classmethod
+    def from_parsed(cls, parsed: DataFrame) -> "CrawlAnalysis":
+        """Analysis of captures parsed before."""
         summaries = cl.page_summaries(parsed)
         outcomes = cl.page_outcomes(summaries)
         resolved = cl.resolve_retries(outcomes)
@@ -65,14 +65,12 @@ class CrawlAnalysis:
 
     def accepted_cards(self) -> DataFrame:
         """Raw cards of the deciding attempts of accepted pages."""
-        keys = self.accepted.select(*CAPTURE_KEY)
-        return explode_cards(self.parsed.join(keys, CAPTURE_KEY, "left_semi"))
+        return explode_cards(self.parsed.join(for_large_join(self.accepted.select(ROW)), ROW, "left_semi"))
 
     def staging(self, categories: DataFrame) -> DataFrame:
         return staging_rows(card_records(self.accepted_cards()), categories)
 
 
-
 def crawl_health_report(analysis: CrawlAnalysis) -> DataFrame:
     """Per run and category: attempts, retries, failures, accepted pages, cards, ending."""
     o = analysis.outcomes

@@ -174,7 +174,6 @@ def ingest_listings(
     run_id: int,
     started_at: datetime,
     stale_after: timedelta = cs.DEFAULT_STALE_AFTER,
-    materialize: bool = True,
 ) -> IngestResult:
     """Turn one run's captures of all pending categories into sightings and statuses.
 
@@ -185,7 +184,7 @@ def ingest_listings(
     pending = cs.pending_categories(reset)
     pending_keys = pending.select("category_idx")
     run_captures = captures.where(F.col("run_id") == F.lit(run_id)).join(pending_keys, "category_idx", "left_semi")
-    analysis = CrawlAnalysis.of(run_captures, materialize=materialize)
+    analysis = CrawlAnalysis.of(run_captures)
     in_run = pending.select(F.lit(run_id).cast("long").alias("run_id"), "category_idx")
     ends = analysis.ends(in_run)
     staging = analysis.staging(categories)

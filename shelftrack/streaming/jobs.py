@@ -169,7 +169,7 @@ class CaptureIngest:
         mine = self.spark.read.parquet(self._dir("parsed", batch_id))
         touched = mine.select(*cl.CATEGORY_KEY).distinct()
         touched.write.mode("overwrite").parquet(self._dir("touched", batch_id))
-        everything = self._read("parsed", upto=batch_id).drop("batch")
+        everything = self._read("parsed", upto=batch_id).withColumn(ex.ROW, F.struct("batch", ex.ROW)).drop("batch")
         relevant = everything.join(
             self.spark.read.parquet(self._dir("touched", batch_id)), cl.CATEGORY_KEY, "left_semi"
         )

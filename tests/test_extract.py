@@ -76,6 +76,37 @@ def test_decoys_and_token_matching():
     assert cards[1]["href"] is None
 
 
+@pytest.mark.parametrize("comment", ["<!-->", "<!--->", "<!-- x --!>", "<!---->", "<!-- a > b -->", "<!-- <!-- -->", "</ x>", "</>", "<?x>"])
+def test_cards_after_comments(comment):
+    cards = scan_cards(card_html("1", "before", "1") + comment + card_html("2", "after", "2"))
+    assert [c["item_id"] for c in cards] == ["1", "2"]
+
+
+def test_text_elements_hold_no_cards():
+    card = card_html("1", "t", "1")
+    for tag in ("textarea", "title", "script", "style", "iframe", "noembed"):
+        assert [c["item_id"] for c in scan_cards(f"<{tag}>{card}</{tag}>{card_html('2', 't', '1')}")] == ["2"]
+    # Text of a title inside a card counts, with its entities decoded.
+    titled = '<a class="baby-product-link"><b class="name">a <title>&lt;b class="name"&gt; &amp; c</title></b></a>'
+    assert scan_cards(titled)[0]["title_text"] == 'a <b class="name"> & c'
+
+
+def test_copies_are_dropped_without_sorting_cards(spark):
+    page = page_html([card_html("1", "a", "1"), card_html("2", "b", "2")])
+    rows = [capture(1, 1, 1, 1, body=page)] * 3 + [capture(1, 1, 2, 1, body=page), capture(1, 1, 3, 1, body=None)]
+    cards = ex.extract_cards(captures_df(spark, rows).repartition(4))
+    assert sorted((c.page, c.pos) for c in cards.collect()) == [(1, 0), (1, 1), (2, 0), (2, 1)]
+    plan = cards._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "SortAggregate" not in plan
+
+
+def test_places_that_would_share_an_idx_fail(spark):
+    place = spark.createDataFrame([(3, 12, 999)], "category_idx long, page int, pos int")
+    assert place.select(ex.sighting_idx()).first()[0] == 3_000_012_999
+    with pytest.raises(Exception, match="no row order"):
+        place.withColumn("pos", F.lit(1000)).select(ex.sighting_idx()).collect()
+
+
 def test_nested_image_does_not_count():
     cards = scan_cards(card_html("7", "t", "1", image_kind="nested") + card_html("8", "t", "1", image_kind="none"))
     assert [c["image_srcs"] for c in cards] == [[], []]
