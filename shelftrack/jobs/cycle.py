@@ -34,7 +34,8 @@ def seed_from(spark: SparkSession, data_dir: str, empty_catalog: bool = False) -
     """Initial state from a data folder: its categories, catalog and history (or empty ones)."""
     if empty_catalog:
         return cy.Seed(t.categories(spark, data_dir), cy.empty(spark, CATALOG), cy.empty(spark, PRICE_HISTORY))
-    return cy.Seed(t.categories(spark, data_dir), t.catalog(spark, data_dir), t.price_history(spark, data_dir))
+    return cy.Seed(t.categories(spark, data_dir), t.catalog(spark, data_dir), t.price_history(spark, data_dir),
+                   t.staging(spark, data_dir))
 
 
 def open_store(spark: SparkSession, data_dir: str, job: str, work_dir: str | None = None,
@@ -152,7 +153,7 @@ def catalog_upsert(spark: SparkSession, data_dir: str, run_id: int | None = None
     run = params.latest_staged_run(staging) if run_id is None else run_id
     stamp = params.started_at(t.runs(spark, data_dir), run) if written_at is None else written_at
     root = work_dir or storage.new_work_dir(spark, "catalog_upsert")
-    new = cat.catalog_upsert(t.catalog(spark, data_dir), cat.latest_per_item(staging, run), stamp)
+    new = cat.catalog_upsert(t.catalog(spark, data_dir), cat.staged_run(staging, run), stamp)
     path = f"{root}/catalog/run_id={run}"
     new.write.mode("overwrite").parquet(path)
     return spark.read.schema(CATALOG).parquet(path)
@@ -164,7 +165,7 @@ def publish_staged_run(spark: SparkSession, data_dir: str, work_dir: str | None
     run = params.latest_staged_run(staging)
     stamp = params.started_at(t.runs(spark, data_dir), run)
     store = open_store(spark, data_dir, "publish_staged_run", work_dir)
-    new = cat.catalog_upsert(store.seed.catalog, cat.latest_per_item(staging, run), stamp)
+    new = cat.catalog_upsert(store.seed.catalog, cat.staged_run(staging, run), stamp)
     attempt = store.start_attempt(run)
     snapshot = attempt.write(cat.price_snapshot(attempt.write(new, "catalog")), "history")
     attempt.complete(store.categories_before(run))
@@ -207,7 +208,7 @@ def staging_append(spark: SparkSession, data_dir: str, run_id: int | None = None
     path = f"{root}/staging/run_id={run}"
     # Split by a stable hash of the row key, so every row lands in exactly one batch.
     part = F.pmod(F.xxhash64("run_id", "idx"), F.lit(batches))
-    rows = analysis_rows.checkpoint()
+    rows = storage.stored(analysis_rows, "staging_append_rows")
     for b in range(batches):
         rows.where(part == b).write.mode("append").parquet(path)
     return spark.read.schema(STAGING).parquet(path)
@@ -215,17 +216,14 @@ def staging_append(spark: SparkSession, data_dir: str, run_id: int | None = None
 
 def staging_reset(spark: SparkSession, data_dir: str, run_id: int | None = None,
                   work_dir: str | None = None) -> DataFrame:
-    """Empty a run's staging folder and read all staging back.
+    """Empty one run's staging, and read all staging back.
 
-    The data folder's staging is first laid out as one folder per run; the
-    run's folder is then overwritten with nothing.
+    The run gets a new, empty staging folder, which replaces what was staged for it
+    before. The sightings of other runs are neither moved nor copied.
     """
-    staging = t.staging(spark, data_dir)
-    run = params.latest_staged_run(staging) if run_id is None else run_id
-    root = work_dir or storage.new_work_dir(spark, "staging_reset")
-    base = f"{root}/staging"
-    staging.write.mode("overwrite").partitionBy("run_id").parquet(base)
-    empty = spark.createDataFrame([], STAGING).drop("run_id")
-    empty.write.mode("overwrite").parquet(f"{base}/run_id={run}")
-    return spark.read.schema(STAGING).parquet(base).select(*STAGING.fieldNames())
-
+    store = open_store(spark, data_dir, "staging_reset", work_dir)
+    run = params.latest_staged_run(store.seed.staging) if run_id is None else run_id
+    attempt = store.start_attempt(run)
+    attempt.write(cy.empty(spark, STAGING), "staging")
+    attempt.complete(store.categories_before(run))
+    return store.all_staging()

@@ -78,16 +78,15 @@ def new_items(latest: DataFrame, catalog: DataFrame) -> DataFrame:
     return latest.join(_item_keys(catalog), "item_id", "left_anti").select(*STAGING_COLUMNS)
 
 
-def catalog_upsert(catalog: DataFrame, latest: DataFrame, written_at) -> DataFrame:
-    """Replace seen items' rows by their newest sighting, stamped ``written_at``.
+def catalog_upsert(catalog: DataFrame, sightings: DataFrame, written_at) -> DataFrame:
+    """Replace the rows of items seen in one run's ``sightings`` by the newest of them, stamped ``written_at``.
 
     Whole rows are replaced, so text columns set outside the job are reset to
-    the staged values. Items not seen are kept, however old.
+    the staged values. Items not seen are kept, however old. Which items were seen is read off
+    the sightings' ids alone, so the newest rows are looked for only once.
     """
-    stamped = latest.select(*STAGING_COLUMNS).withColumn(
-        "written_at", wall_clock(written_at)
-    )
-    return catalog_survivors(catalog, latest).unionByName(stamped)
+    stamped = latest_per_item(sightings).withColumn("written_at", wall_clock(written_at))
+    return catalog_survivors(catalog, sightings).unionByName(stamped)
 
 
 def newest_catalog_rows(catalog: DataFrame) -> DataFrame:

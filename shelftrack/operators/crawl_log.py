@@ -32,11 +32,14 @@ def is_2xx(status: Column) -> Column:
 def page_summaries(parsed: DataFrame) -> DataFrame:
     """One small row per capture attempt: key, status, time, card count and image check.
 
-    Copies of a capture are dropped; ``row`` is that of the copy kept.
+    Copies of a capture are dropped; ``row`` is that of the copy kept. The rows are dealt out by crawl, which
+    suits every grouping, window and join of the decisions below: none of them shuffles again.
     """
-    return parsed.select(
-        *CAPTURE_KEY, "url", "http_status", "error_name", "fetched_at", "n_cards", "all_images", ROW
-    ).dropDuplicates(CAPTURE_KEY)
+    return (
+        parsed.select(*CAPTURE_KEY, "url", "http_status", "error_name", "fetched_at", "n_cards", "all_images", ROW)
+        .repartition(*CATEGORY_KEY)
+        .dropDuplicates(CAPTURE_KEY)
+    )
 
 
 def page_outcomes(summaries: DataFrame) -> DataFrame:

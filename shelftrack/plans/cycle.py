@@ -43,6 +43,7 @@ class Seed:
     categories: DataFrame
     catalog: DataFrame
     history: DataFrame
+    staging: DataFrame | None = None  # only read by jobs over the sightings of many runs
 
 
 RUN_COLUMN = {"history": "snapshot_run_id"}  # the other tables use run_id
@@ -118,14 +119,22 @@ class StateStore:
     def staging(self, run_id: int) -> DataFrame:
         return self._completed("staging", run_id)
 
+    def _over_seed(self, table: str, seed: DataFrame) -> DataFrame:
+        """All rows of a table: what completed runs wrote, and the seed's rows of every other run."""
+        run_column, columns = RUN_COLUMN.get(table, "run_id"), TABLES[table].fieldNames()
+        written = {r: n for r, n in self.completed_attempts().items() if self._is_complete(table, r, n)}
+        if not written:
+            return seed.select(*columns)
+        kept = seed.select(*columns).where(~F.col(run_column).isin(list(written)))
+        return kept.unionByName(self.read(table, written))
+
+    def all_staging(self) -> DataFrame:
+        """The sightings of all runs; a run that was written here, even empty, replaces the seed's."""
+        return self._over_seed("staging", self.seed.staging)
+
     def history(self) -> DataFrame:
         """The seed's price history and the snapshots of completed runs, which replace the seed's."""
-        appended = {r: n for r, n in self.completed_attempts().items() if self._is_complete("history", r, n)}
-        seed = self.seed.history.select(*PRICE_HISTORY.fieldNames())
-        if not appended:
-            return seed
-        kept = seed.where(~F.col("snapshot_run_id").isin(list(appended)))
-        return kept.unionByName(self.read("history", appended))
+        return self._over_seed("history", self.seed.history)
 
     def events(self, run_id: int) -> DataFrame:
         return self._completed("events", run_id)
@@ -186,7 +195,7 @@ def ingest_listings(
     run_captures = captures.where(F.col("run_id") == F.lit(run_id)).join(pending_keys, "category_idx", "left_semi")
     analysis = CrawlAnalysis.of(run_captures)
     in_run = pending.select(F.lit(run_id).cast("long").alias("run_id"), "category_idx")
-    ends = analysis.ends(in_run)
+    ends = storage.stored(analysis.ends(in_run), "crawl_ends")  # small, and used by every table written below
     staging = analysis.staging(categories)
     categories_after = cs.set_category_status(reset, cl.category_outcomes(ends), started_at)
     return IngestResult(run_id, started_at, reset, pending, analysis, ends, staging, categories_after)
@@ -209,7 +218,6 @@ def daily_cycle(
     ``"history"``) stops the run after that step, as a crash would.
     ``started_at`` saves a lookup in ``runs`` when the caller knows it.
     """
-    storage.checkpoint_root(runs.sparkSession)
     if started_at is None:
         started_at = run_start(runs, run_id)
     ing = ingest_listings(store.categories_before(run_id), captures, run_id, started_at, stale_after)
@@ -217,10 +225,10 @@ def daily_cycle(
     staged = attempt.write(ing.staging, "staging")
     if stop_after == "staging":
         raise StopRequested("staging")
-    categories_after = ing.categories_after.checkpoint()
+    categories_after = storage.stored(ing.categories_after, "category_state")
     gate = cs.publish_gate(categories_after).first()["gate"]
     if gate:
-        upserted = cat.catalog_upsert(store.catalog_before(run_id), cat.latest_per_item(staged), started_at)
+        upserted = cat.catalog_upsert(store.catalog_before(run_id), staged, started_at)
         catalog = attempt.write(upserted, "catalog")
         if stop_after == "catalog":
             raise StopRequested("catalog")

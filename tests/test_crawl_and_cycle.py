@@ -9,11 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from pages import EMPTY_PAGE, capture, captures_df, card_html, page_html
+from shelftrack.jobs import cycle as jobs
 from shelftrack.operators import catalog as cat
 from shelftrack.operators import categories as cs
 from shelftrack.plans import cycle as cy
 from shelftrack.plans.crawl import CrawlAnalysis, crawl_health_report
-from shelftrack.schemas import CATALOG, CATEGORIES, PRICE_HISTORY, RUNS, STAGING
+from shelftrack.schemas import CATALOG, CATEGORIES, PRICE_HISTORY, RUNS, STAGING, TABLE_SCHEMAS
+from shelftrack.sources import storage
 
 OK_PAGE = page_html([card_html("11", "a", "100"), card_html("12", "b", "200")])
 NO_IMAGE_PAGE = page_html([card_html("13", "c", "300", image_kind="none"), card_html("14", "d", "1")])
@@ -177,7 +179,6 @@ def test_failed_rerun_keeps_the_published_catalog(spark, work_dir, monkeypatch):
 
 def test_one_pass_replay_equals_run_by_run(spark, sf0001):
     from compare import assert_same_rows, spark_rows
-    from shelftrack.jobs import cycle as jobs
 
     stepwise = jobs.multi_run_replay_stepwise(spark, sf0001)
     one_pass = jobs.multi_run_replay(spark, sf0001)
@@ -185,3 +186,39 @@ def test_one_pass_replay_equals_run_by_run(spark, sf0001):
     _, expected = spark_rows(stepwise.select(*cols))
     assert_same_rows(got, expected)
     assert one_pass.groupBy("item_id").count().where(F.col("count") > 1).count() == 0
+
+
+def _tables(spark, path, **rows):
+    """Write a small data folder."""
+    for name, schema in TABLE_SCHEMAS.items():
+        spark.createDataFrame(rows.get(name, []), schema).write.parquet(f"{path}/{name}.parquet")
+
+
+def test_staging_append_stores_every_sighting(spark, work_dir):
+    page = page_html([card_html("11", "a", "100"), card_html(None, "no id", "1,200", "1,500", count="(1,000)")])
+    captures = [capture(5, 2, 1, 1, body=page), capture(5, 2, 1, 1, body=page), capture(5, 2, 2, 1, body=page),
+                capture(5, 3, 1, 1, status=403, body="no"), capture(5, 4, 2, 1, body=page), capture(6, 2, 1, 1, body=page)]
+    _tables(spark, f"{work_dir}/data", page_captures=captures, categories=[(2, 77, "x", 2, None)])
+    appended = jobs.staging_append(spark, f"{work_dir}/data", batches=3, work_dir=work_dir)
+    image = "//img.example.com/x.jpg"
+    assert sorted(tuple(r) for r in appended.collect()) == [
+        row for page in (1, 2) for row in [
+            (5, 2_000_000_000 + page * 1000, "11", 77, 77, "a", None, None, 0.0, 100.0, 4.5, 321, image, None),
+            (5, 2_000_000_001 + page * 1000, None, 77, 77, "no id", None, None, 1500.0, 1200.0, 4.5, None, image, None),
+        ]]
+
+
+def test_staging_reset_empties_one_run_and_copies_no_other(spark, work_dir):
+    rows = [(run, i, "A", 1, 1, "t", None, None, 0.0, 1.0, None, None, None, None) for run in (8, 9) for i in (1, 1, 2)]
+    _tables(spark, f"{work_dir}/data", staging=rows)
+    for _ in range(2):
+        left = jobs.staging_reset(spark, f"{work_dir}/data", work_dir=f"{work_dir}/state")
+        assert sorted(tuple(r) for r in left.collect()) == rows[:3]
+    assert storage.partition_values(spark, f"{work_dir}/state/staging", "run_id") == [9]
+    assert jobs.staging_reset(spark, f"{work_dir}/data", 8, work_dir=f"{work_dir}/state").count() == 0
+
+
+def test_upsert_looks_for_the_newest_rows_once(spark):
+    catalog, staged = spark.createDataFrame([], CATALOG), _staging(spark, [(9, 1, "A", 100.0)])
+    plan = cat.catalog_upsert(catalog, staged, datetime(2024, 1, 1))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Window [row_number()") == 1
