@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelftrack.operators import crawl_log as cl
 from shelftrack.operators import extract as ex
+from shelftrack.operators import listings
 from shelftrack.operators.graph import product_groups as _product_groups
 from shelftrack.plans.crawl import CrawlAnalysis, crawl_health_report as _health
 from shelftrack.schemas import CAPTURE_KEY
@@ -152,3 +153,15 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
             F.coalesce("n_null_items", zero).alias("n_null_items"),
         )
     )
+
+
+def product_best_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cheapest offer of each product in every captured run."""
+    analysis = CrawlAnalysis.of(t.page_captures(spark, data_dir))
+    return listings.product_best_offers(ex.card_records(analysis.accepted_cards()))
+
+
+def cut_short_crawls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crawls recorded as done that lack many items of the crawl before."""
+    analysis = CrawlAnalysis.of(t.page_captures(spark, data_dir))
+    return listings.cut_short_crawls(analysis.ends(), analysis.accepted_cards(), t.runs(spark, data_dir))

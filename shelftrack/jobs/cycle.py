@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftrack.jobs import params
+from shelftrack.operators import backlog
 from shelftrack.operators import catalog as cat
 from shelftrack.operators import categories as cs
 from shelftrack.operators import crawl_log as cl
+from shelftrack.operators.price_record import repaired_history
 from shelftrack.plans import cycle as cy
 from shelftrack.plans.replay import Replay
 from shelftrack.schemas import CATALOG, PRICE_HISTORY, STAGING
@@ -227,3 +229,55 @@ def staging_reset(spark: SparkSession, data_dir: str, run_id: int | None = None,
     attempt.write(cy.empty(spark, STAGING), "staging")
     attempt.complete(store.categories_before(run))
     return store.all_staging()
+
+
+def publish_backlog(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Publish every staged run in order, whatever the gate says, and return the price snapshots this adds.
+
+    The final catalog is written as a new snapshot. Each run's price snapshot goes to a folder of its own
+    and replaces an earlier one of that run.
+    """
+    catalog, staging, runs = t.catalog(spark, data_dir), t.staging(spark, data_dir), t.runs(spark, data_dir)
+    root = work_dir or storage.new_work_dir(spark, "publish_backlog")
+    backlog.backlog_catalog(catalog, staging, runs).write.mode("overwrite").parquet(f"{root}/catalog")
+    added = backlog.backlog_snapshots(catalog, staging, runs)
+    added.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_run_id").parquet(f"{root}/history")
+    return spark.read.schema(PRICE_HISTORY).parquet(f"{root}/history")
+
+
+def catch_up_after_stall(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Bring a stalled tracker up to date, and return its whole price history.
+
+    First the history is repaired, then the staged runs are published, then every captured run is applied as the
+    daily cycle does, starting from what that left. Runs that were published or staged before are not applied
+    again, nor are runs that started before the newest of them. A finished step is not repeated when the job is
+    started again in the same ``work_dir``.
+    """
+    root = work_dir or storage.new_work_dir(spark, "catch_up_after_stall")
+    runs, staging = t.runs(spark, data_dir), t.staging(spark, data_dir)
+
+    def once(name: str, table: DataFrame, schema) -> DataFrame:
+        path = f"{root}/{name}"
+        if not storage.is_complete(spark, path):
+            table.write.mode("overwrite").parquet(path)
+        return spark.read.schema(schema).parquet(path)
+
+    repaired = once("repaired_history", repaired_history(
+        t.price_history(spark, data_dir), t.history_archive(spark, data_dir), t.catalog(spark, data_dir), runs).drop("restored"), PRICE_HISTORY)
+    added = once("backlog_history", backlog.backlog_snapshots(t.catalog(spark, data_dir), staging, runs), PRICE_HISTORY)
+    catalog = once("backlog_catalog", backlog.backlog_catalog(t.catalog(spark, data_dir), staging, runs), CATALOG)
+
+    staged = backlog.staged_runs(staging, runs)
+    history = repaired.join(staged.select(F.col("run_id").alias("snapshot_run_id")), "snapshot_run_id", "left_anti").unionByName(added)
+    applied = runs.where(F.col("published_at").isNotNull()).select("run_id", "started_at").unionByName(staged.select("run_id", "started_at"))
+    newest = applied.agg(F.max("started_at")).scalar()
+    left = runs.join(applied, "run_id", "left_anti").where(newest.isNull() | (F.col("started_at") >= newest))
+    store = cy.StateStore(spark, f"{root}/state", cy.Seed(t.categories(spark, data_dir), catalog, history))
+    cy.replay_all(store, left, t.page_captures(spark, data_dir))
+    return store.history()
+
+
+def category_refresh_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category, how many runs pass between successful crawls."""
+    r = Replay(t.categories(spark, data_dir), t.runs(spark, data_dir), t.page_captures(spark, data_dir))
+    return r.refresh_lag()

@@ -12,6 +12,7 @@ from shelftrack.jobs import params
 from shelftrack.operators import catalog as cat
 from shelftrack.operators import categories as cs
 from shelftrack.operators import item_stats as st
+from shelftrack.operators import listings
 from shelftrack.sources import tables as t
 
 
@@ -140,3 +141,7 @@ def category_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.rating_distribution(t.catalog(spark, data_dir))
+
+
+def listing_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listings.listing_rank_changes(t.staging(spark, data_dir))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelftrack.jobs.cycle import open_store
+from shelftrack.operators.price_record import recorded_lows
 from shelftrack.sources import storage
 from shelftrack.sources import tables as t
 from shelftrack.streaming import jobs as sj
@@ -38,3 +39,10 @@ def cycle_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None
     root = work_dir or storage.new_work_dir(spark, "cycle_stream")
     store = open_store(spark, data_dir, "cycle_stream", f"{root}/state")
     return sj.run_cycle_stream(spark, data_dir, store, root)
+
+
+def record_low_watch(spark: SparkSession, data_dir: str, work_dir: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Items listed below every price recorded for them, from captures read as a stream."""
+    root = work_dir or storage.new_work_dir(spark, "record_low_watch")
+    lows = recorded_lows(t.catalog(spark, data_dir), t.price_history(spark, data_dir), t.history_archive(spark, data_dir))
+    return sj.run_record_low_watch(spark, data_dir, root, storage.stored(lows, "recorded_lows"), max_files)

@@ -127,6 +127,12 @@ RUN_EVENTS = T.StructType(
 STAGING_COLUMNS = STAGING.fieldNames()
 CATALOG_COLUMNS = CATALOG.fieldNames()
 
+# One document of the price chart export.
+PRICE_CHART = (
+    "item_id string, category_code long, title string, image_url string, price double, lowest_price double, "
+    "highest_price double, points array<struct<written_at: timestamp_ntz, price: double>>"
+)
+
 TABLE_SCHEMAS = {
     "categories": CATEGORIES,
     "runs": RUNS,
@@ -134,4 +140,5 @@ TABLE_SCHEMAS = {
     "staging": STAGING,
     "catalog_current": CATALOG,
     "price_history": PRICE_HISTORY,
+    "history_archive": PRICE_HISTORY,
 }

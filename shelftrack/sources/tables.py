@@ -43,3 +43,7 @@ def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "price_history")
+
+
+def history_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "history_archive")

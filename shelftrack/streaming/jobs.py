@@ -203,6 +203,72 @@ def run_capture_stream_ingest(spark: SparkSession, data_dir: str, work_dir: str,
     return sink.read()
 
 
+# -- record lows as captures arrive --------------------------------------------
+
+class RecordLowWatch:
+    """Reports items listed below every recorded price, from captures in any order.
+
+    Per batch, ``lows`` keeps each such item's lowest price in the batch and when it was first seen;
+    the lowest over all batches is the state. ``alerts`` keeps those that fell below what earlier
+    batches had found. Both are written per batch and replaced when a batch is run again, so a restart neither
+    loses nor repeats an alert.
+    """
+
+    SCHEMA = "item_id string, recorded_low double, price double, seen_at timestamp_ntz"
+
+    def __init__(self, spark: SparkSession, root: str, recorded: DataFrame):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.recorded = recorded
+
+    def _path(self, table: str, batch_id: int) -> str:
+        return f"{self.root}/{table}/batch={batch_id}"
+
+    def read(self, table: str, before: int | None = None) -> DataFrame:
+        batches = [b for b in storage.partition_values(self.spark, f"{self.root}/{table}", "batch")
+                   if (before is None or b < before) and storage.is_complete(self.spark, self._path(table, b))]
+        if not batches:
+            return self.spark.createDataFrame([], self.SCHEMA)
+        return self.spark.read.schema(self.SCHEMA).parquet(*[self._path(table, b) for b in batches])
+
+    @staticmethod
+    def lowest(rows: DataFrame) -> DataFrame:
+        """Each item's lowest price and the first time it was seen at it."""
+        return rows.groupBy("item_id", "recorded_low").agg(F.min(F.struct("price", "seen_at")).alias("low")).select(
+            "item_id", "recorded_low", "low.price", "low.seen_at")
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        pages = cl.page_outcomes(ex.parse_captures(batch.where(cl.is_2xx(F.col("http_status"))))).where(F.col("outcome") == cl.OK)
+        cards = pages.select("fetched_at", F.explode("cards").alias("card")).select(
+            F.col("card.item_id").alias("item_id"), F.col("card.price_text").alias("price_text"), F.col("fetched_at").alias("seen_at"))
+        priced = cards.where(F.col("item_id") != "").select("item_id", ex.price_expr("price_text").alias("price"), "seen_at")
+        # An item is on many pages: its lowest price goes into the join, not its cards.
+        best = priced.where((F.col("price") > 0) & (F.col("price") < float("inf"))).groupBy("item_id").agg(
+            F.min(F.struct("price", "seen_at")).alias("low")).select("item_id", "low.price", "low.seen_at")
+        lows = best.join(self.recorded, "item_id").where(F.col("price") < F.col("recorded_low"))
+        lows.select("item_id", "recorded_low", "price", "seen_at").write.mode("overwrite").parquet(self._path("lows", batch_id))
+        lows = self.spark.read.schema(self.SCHEMA).parquet(self._path("lows", batch_id))
+        earlier = self.lowest(self.read("lows", before=batch_id)).select("item_id", F.col("price").alias("known"))
+        lows.join(earlier, "item_id", "left").where(F.col("known").isNull() | (F.col("price") < F.col("known"))).drop("known").write.mode(
+            "overwrite").parquet(self._path("alerts", batch_id))
+
+    def result(self) -> DataFrame:
+        return self.lowest(self.read("lows"))
+
+
+def run_record_low_watch(spark: SparkSession, data_dir: str, work_dir: str, recorded: DataFrame, max_files: int | None = None) -> DataFrame:
+    watch = RecordLowWatch(spark, f"{work_dir}/record_lows", recorded)
+    q = (
+        stream_table(spark, data_dir, "page_captures", max_files)
+        .writeStream.option("checkpointLocation", f"{work_dir}/checkpoints/record_lows")
+        .foreachBatch(watch.process)
+        .trigger(availableNow=True)
+        .start()
+    )
+    drain(q)
+    return watch.result()
+
+
 # -- the daily cycle per arriving run -----------------------------------------
 
 class CycleSink:

@@ -7,7 +7,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ["categories", "runs", "page_captures", "staging", "catalog_current", "price_history"]
+TABLES = ["categories", "runs", "page_captures", "staging", "catalog_current", "price_history", "history_archive"]
 
 
 def duckdb_result(data_dir: str, sql: str) -> pd.DataFrame:
