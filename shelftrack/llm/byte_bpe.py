@@ -22,6 +22,7 @@ from __future__ import annotations
 import base64
 import os
 from functools import lru_cache
+from hashlib import blake2b
 from itertools import chain
 
 import numpy as np
@@ -37,17 +38,18 @@ PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 CHUNK_CHARS = 65_536
 OVERLAP_CHARS = 4_096
 REMEMBERED = 600_000
+LONG_PRETOKEN = 256  # bytes
 LETTER, NUMBER, SPACE, OTHER = range(4)
 
 
-def read_ranks(spark, path: str) -> dict[bytes, int]:
-    """Token bytes to id from a rank file (base64 token and rank per line), read through Spark's file systems."""
-    lines = spark.read.text(path).where(F.trim("value") != "").collect()
-    return {base64.b64decode(token): int(rank) for token, rank in (line.value.split() for line in lines)}
+def read_ranks(path: str) -> dict[bytes, int]:
+    """Token bytes to id from a rank file (base64 token and rank per line), read on the driver; tasks get them from there."""
+    with open(path, "rb") as file:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(bytes.strip, file))}
 
 
 def default_rank_file(folder: str | None = None) -> str:
-    return "file://" + os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
 @lru_cache(maxsize=1)
@@ -130,6 +132,10 @@ class Encoder:
             self._forget()
         ends = np.append(starts[1:], len(part.data))
         marks = fingerprints(prefix_sums(part.data), starts, ends)
+        for i in np.flatnonzero(ends - starts > LONG_PRETOKEN).tolist():
+            # Sums of very regular long words can be equal; digests aren't.
+            digest = blake2b(part.data[starts[i]: ends[i]].tobytes(), digest_size=8).digest()
+            marks[i] = int.from_bytes(digest, "little")
         order = np.argsort(marks)
         ranked = marks[order]
         first = np.append(True, ranked[1:] != ranked[:-1])

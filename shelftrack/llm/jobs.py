@@ -32,14 +32,14 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 1024 tokens."""
-    ranks = byte_bpe.read_ranks(spark, byte_bpe.default_rank_file())
+    ranks = byte_bpe.read_ranks(byte_bpe.default_rank_file())
     packed = packing.pack_documents(_documents(spark, data_dir), ranks)
     return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def encode_and_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document, decode the ids again, and return the number of ids and digests of both."""
-    ranks = byte_bpe.read_ranks(spark, byte_bpe.default_rank_file())
+    ranks = byte_bpe.read_ranks(byte_bpe.default_rank_file())
     encoded = byte_bpe.encode(_documents(spark, data_dir), "doc_id", "text", ranks)
     return byte_bpe.decode(encoded, "ids", ranks).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),

@@ -15,6 +15,7 @@ part of all documents share is numbered by many tasks.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import numpy as np
@@ -91,6 +92,25 @@ def _slots(patterns: list[tuple[int, tuple[int, ...]]]) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["length", "first", "sequence", "offset"]).sort_values(["length", "first"])
 
 
+END_OF_TEXT = "<|endoftext|>"
+
+
+def encode_with_marks(documents: DataFrame, key: str, text: str, ranks: dict[bytes, int], mark: str, mark_id: int) -> DataFrame:
+    """``key, ids``: as :func:`encode`, but the string ``mark`` in a text is the one token ``mark_id``.
+
+    What stands between marks is encoded as a text of its own.
+    """
+    marked = F.coalesce(F.contains(text, F.lit(mark)), F.lit(False))
+    parts = (documents.where(marked).withColumn("row", F.monotonically_increasing_id())
+             .select("row", F.col(key).alias("key"), F.posexplode(F.split(text, re.escape(mark), -1)).alias("place", "text"))
+             .select(F.struct("row", "key", "place").alias("part"), "text"))
+    found = encode(parts, "part", "text", ranks).groupBy("part.row", "part.key").agg(
+        F.array_sort(F.collect_list(F.struct("part.place", "ids"))).alias("parts"))
+    between = F.lit(mark_id.to_bytes(4, "little"))
+    ids = F.aggregate("parts", F.lit(b""), lambda done, p: F.concat(done, F.when(p["place"] > 0, between).otherwise(F.lit(b"")), p["ids"]))
+    return encode(documents.where(~marked), key, text, ranks).unionByName(found.select(F.col("key").alias(key), ids.alias("ids")))
+
+
 def cut_pieces(encoded: DataFrame, key: str, capacity: int, end_id: int) -> DataFrame:
     """``key, piece, start, length, ids`` of every document, its ids followed by ``end_id``."""
     ids = F.concat("ids", F.lit(end_id.to_bytes(4, "little")))
@@ -138,9 +158,10 @@ def pack_documents(documents: DataFrame, ranks: dict[bytes, int], key: str = "do
                    capacity: int = 1024, end_id: int = 2) -> DataFrame:
     """One row per piece: key, ``piece``, ``start``, ``length``, ``ids`` (4 bytes each), ``sequence_id``, ``offset``.
 
-    The ids of a sequence are those of its pieces in the order of ``offset``. A NULL or empty text is a piece of one id. An empty table gives an empty result.
+    The ids of a sequence are those of its pieces in the order of ``offset``. A NULL or empty text is a piece of one id. An empty
+    table gives an empty result. ``END_OF_TEXT`` in a text is one token, with the first id that ``ranks`` leave free.
     """
-    pieces = cut_pieces(encode(documents, key, text, ranks), key, capacity, end_id)
+    pieces = cut_pieces(encode_with_marks(documents, key, text, ranks, END_OF_TEXT, max(ranks.values()) + 1), key, capacity, end_id)
     path = new_work_dir(documents.sparkSession, "packing")
     pieces.write.parquet(path, compression="zstd")
     return place_pieces(documents.sparkSession.read.parquet(path), [key, "piece", "start"], capacity)

@@ -28,6 +28,15 @@ def test_batches_equal_tiktoken(ranks, expected):
             assert ids.tolist() == expected(text), repr(text)
 
 
+def test_regular_long_words_are_told_apart(ranks, expected):
+    # Two words whose sums are equal for every base.
+    bits = [n.bit_count() % 2 for n in range(4096)]
+    texts = ["".join("ab"[b] for b in bits), "".join("ba"[b] for b in bits)]
+    encoder = Encoder(ranks)
+    for part in text_slices(pa.array(texts)):
+        assert [ids.tolist() for ids in encode_slice(part, encoder)] == [expected(t) for t in texts]
+
+
 def test_chunks_are_stitched(spark, ranks, expected):
     rng = random.Random(2)
     texts = ["".join(rng.choices(PARTS, k=rng.randrange(400))) for _ in range(60)]

@@ -1,10 +1,12 @@
 """Pieces cover each document, fill sequences without gaps, and need few sequences."""
 
+import os
 import random
 from collections import defaultdict
 
 import numpy as np
 import tiktoken
+from tokenizers import Tokenizer
 
 from shelftrack.llm.byte_bpe import PATTERN
 from shelftrack.llm.packing import pack_documents, plan_patterns
@@ -55,5 +57,14 @@ def test_documents_fill_sequences(spark, ranks):
     assert len(by_sequence) <= 1.03 * sum(r.length for r in rows) / 32 + 2
 
 
+def test_ids_equal_the_tokenizers_library(spark, ranks):
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    mark = "<|endoftext|>"
+    texts = ["plain text", mark, f"a {mark}  b\n{mark}{mark} c ", f"{mark}x", "<|endoftext", None, f"a {mark}  b\n{mark}{mark} c "]
+    docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, row int")
+    got = {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in pack_documents(docs, ranks).collect()}
+    assert got == {i: library.encode(t or "", add_special_tokens=False).ids + [2] for i, t in enumerate(texts)}
+
+
 def test_no_documents(spark, ranks):
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string"), ranks).count() == 0
