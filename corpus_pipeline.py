@@ -3,6 +3,9 @@
 Each stage takes ``(spark, docs, data_dir)`` with the columns of the documents
 table and returns them again; the last returns the packed pieces with their
 token ids. Between stages the documents are written as Parquet and read again.
+
+Each document needs an id of its own. Columns beyond those of the documents table are carried along up to the
+last stage, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -16,10 +19,15 @@ from shelftrack.sources.tables import table_path
 
 
 def recognise_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without text in any language; fill in missing language labels."""
+    """Drop documents without a letter, NULL texts included; fill in missing language labels.
+
+    Where no document has a label, no language can be told from another: all texts with letters stay, unlabelled.
+    """
     model = language_id.fit_on_sample(docs, "text", "lang", ["doc_id"])
-    found = language_id.identify(docs, "text", model, predicted="_lang", score="_score")
-    return found.where(F.col("_lang") != language_id.UNKNOWN).withColumn("lang", F.coalesce("lang", "_lang")).select(docs.columns)
+    predicted, score = _unused(docs, "predicted"), _unused(docs, "score")
+    found = language_id.identify(docs, "text", model, predicted=predicted, score=score)
+    known = F.when(F.col(predicted) != language_id.UNKNOWN, F.col(predicted))
+    return found.where(known.isNotNull() | F.col("text").rlike(r"\p{L}")).withColumn("lang", F.coalesce("lang", known)).select(docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -30,19 +38,27 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove passages that occur elsewhere, and what is left of a character that a cut went through."""
-    text = F.replace(F.make_valid_utf8(F.col("_kept").cast("string")), F.lit("�"), F.lit(""))
-    return _with_text(repeated_passages.remove_repeated_passages(docs, output="_kept").withColumn("text", text), docs)
+    kept = _unused(docs, "kept")
+    text = F.replace(F.make_valid_utf8(F.col(kept).cast("string")), F.lit("�"), F.lit(""))
+    return _with_text(repeated_passages.remove_repeated_passages(docs, output=kept).withColumn("text", text), docs)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data by its kind."""
     model = personal_data.train_on_sample(docs, "text")
-    return _with_text(personal_data.find_personal_data(docs, "text", model, spans="_spans", redact=True), docs)
+    return _with_text(personal_data.find_personal_data(docs, "text", model, spans=_unused(docs, "spans"), redact=True), docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pack the documents into sequences of 1024 tokens."""
-    return packing.pack_documents(docs, byte_bpe.read_ranks(spark, byte_bpe.default_rank_file()))
+    return packing.pack_documents(docs, byte_bpe.read_ranks(byte_bpe.default_rank_file()))
+
+
+def _unused(docs: DataFrame, name: str) -> str:
+    """A column name that the documents don't have yet."""
+    while name in docs.columns:
+        name += "_"
+    return name
 
 
 def _with_text(changed: DataFrame, docs: DataFrame) -> DataFrame:
