@@ -35,3 +35,16 @@ def test_stages(spark, tmp_path, ranks):
         ids[r.doc_id] += r.ids
     texts = {i: b"".join(tokens[n] for n in np.frombuffer(x, "<u4")[:-1].tolist()).decode() for i, x in ids.items()}  # the last id ends the document
     assert texts == {i: r.text for i, r in left.items()}
+
+
+def test_texts_without_labels_stay(spark, tmp_path):
+    rows = [(i, f"some plain words number {i}", None, None, 1, "own") for i in range(20)] + [(30, None, None, None, None, None), (31, "1 2", None, None, 3, None)]
+    docs = spark.createDataFrame(rows, SCHEMA + ", predicted string")
+    left = corpus_pipeline.recognise_language(spark, docs, str(tmp_path))
+    assert left.columns == docs.columns
+    assert sorted((r.doc_id, r.lang, r.predicted) for r in left.collect()) == [(i, None, "own") for i in range(20)]
+
+
+def test_no_documents(spark, tmp_path):
+    spark.createDataFrame([], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
