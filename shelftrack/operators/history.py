@@ -164,42 +164,41 @@ def price_drop_alerts(staging_run: DataFrame, history: DataFrame, threshold: flo
     )
 
 
-# Snapshots after which an observation weighs half as much in the forecast's trend line.
-FORECAST_HALF_LIFE = 3.0
-
-
-def next_price_forecast(history: DataFrame, half_life: float = FORECAST_HALF_LIFE) -> DataFrame:
+def next_price_forecast(history: DataFrame, fewest_trials: int = 3) -> DataFrame:
     """Forecast each item's price at the snapshot after its last one.
 
-    A least-squares line through all recorded prices of the item, in which an
-    observation's weight halves every ``half_life`` snapshots, evaluated one
-    snapshot after the last and never below zero; with a single point, or when
-    the prices are flat, the last price itself.
+    Most prices stay where they are or move without pattern, and then the last price is the best forecast. An item's
+    trend (its average change per snapshot since the first) is added only as far as it has proved itself: from
+    the third recorded price on, each price is forecast from those before it, once with the trend and once
+    without. ``damping`` is 1 if the trend was always right, and 0 if its errors weren't less than half as large
+    or there were fewer than ``fewest_trials`` such forecasts. The result is never below zero.
     """
-    p = snapshot_prices(history)
-    last = F.max("snapshot_run_id").over(Window.partitionBy("item_id"))
-    x, y, w = F.col("_x"), F.col("price"), F.col("_w")
-    aged = p.withColumn("_x", (F.col("snapshot_run_id") - last).cast("double")).withColumn("_w", F.pow(F.lit(2.0), F.col("_x") / half_life))
-    sums = aged.groupBy("item_id").agg(
+    ahead = _by_snapshot()
+    so_far = ahead.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    at, price = F.col("snapshot_run_id"), F.col("price")
+    slope = F.coalesce(F.try_divide(price - F.first("price").over(so_far), at - F.first("snapshot_run_id").over(so_far)), F.lit(0.0))
+    steps = snapshot_prices(history).withColumn("slope", slope).withColumn("before", F.lag(F.struct("price", "slope", "snapshot_run_id")).over(ahead))
+    tried = F.row_number().over(ahead) > 2
+    plain = price - F.col("before.price")
+    trials = steps.select("*", F.when(tried, F.abs(plain)).alias("miss"), F.when(
+        tried, F.abs(plain - F.col("before.slope") * (at - F.col("before.snapshot_run_id")))).alias("trend_miss"))
+    items = trials.groupBy("item_id").agg(
         F.count(F.lit(1)).alias("n_points"),
         F.max("snapshot_run_id").alias("last_snapshot"),
         F.max_by("price", "snapshot_run_id").alias("last_price"),
-        F.sum(w).alias("_sw"), F.sum(w * x).alias("_sx"), F.sum(w * y).alias("_sy"),
-        F.sum(w * x * x).alias("_sxx"), F.sum(w * x * y).alias("_sxy"),
+        F.max_by("slope", "snapshot_run_id").alias("slope"),
+        F.count("miss").alias("trials"),
+        F.try_divide(F.sum("trend_miss"), F.sum("miss")).alias("ratio"),
     )
-    spread = F.col("_sw") * F.col("_sxx") - F.col("_sx") * F.col("_sx")
-    slope = F.coalesce(F.when(F.col("n_points") >= 2, F.try_divide(
-        F.col("_sw") * F.col("_sxy") - F.col("_sx") * F.col("_sy"), spread)), F.lit(0.0))
-    nxt = F.col("last_snapshot") + 1
-    trend = (F.col("_sy") + slope * (F.col("_sw") - F.col("_sx"))) / F.col("_sw")
-    forecast = F.when(F.col("n_points") >= 2, F.greatest(trend, F.lit(0.0))).otherwise(F.col("last_price"))
-    return sums.select(
+    damping = F.when(F.col("trials") >= fewest_trials, F.greatest(1 - 2 * F.col("ratio"), F.lit(0.0)))
+    return items.withColumn("damping", F.coalesce(damping, F.lit(0.0))).select(
         "item_id",
         "last_snapshot",
         "last_price",
-        nxt.alias("forecast_snapshot"),
-        slope.alias("slope"),
-        forecast.alias("forecast_price"),
+        (F.col("last_snapshot") + 1).alias("forecast_snapshot"),
+        "slope",
+        "damping",
+        F.greatest(F.col("last_price") + F.col("damping") * F.col("slope"), F.lit(0.0)).alias("forecast_price"),
         "n_points",
     )
 
