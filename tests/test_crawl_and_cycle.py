@@ -9,9 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from pages import EMPTY_PAGE, capture, captures_df, card_html, page_html
+from shelftrack.jobs import crawl as crawl_jobs
 from shelftrack.jobs import cycle as jobs
 from shelftrack.operators import catalog as cat
 from shelftrack.operators import categories as cs
+from shelftrack.operators import crawl_log as cl
 from shelftrack.plans import cycle as cy
 from shelftrack.plans.crawl import CrawlAnalysis, crawl_health_report
 from shelftrack.schemas import CATALOG, CATEGORIES, PRICE_HISTORY, RUNS, STAGING, TABLE_SCHEMAS
@@ -222,3 +224,27 @@ def test_upsert_looks_for_the_newest_rows_once(spark):
     catalog, staged = spark.createDataFrame([], CATALOG), _staging(spark, [(9, 1, "A", 100.0)])
     plan = cat.catalog_upsert(catalog, staged, datetime(2024, 1, 1))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Window [row_number()") == 1
+
+
+def test_late_captures(spark):
+    start = datetime(2024, 6, 10)
+    # Run 3 was registered late: it started between runs 1 and 2.
+    runs = spark.createDataFrame([(1, start, None), (2, start + timedelta(days=2), None), (3, start + timedelta(days=1), None)], RUNS)
+    at = {1: timedelta(days=1), 2: timedelta(hours=23), 3: timedelta(days=3, seconds=5, microseconds=7)}
+    rows = [capture(1, 1, page, 1, body="x", fetched_at=start + after) for page, after in at.items()]
+    rows += [rows[0], capture(2, 1, 1, 1, body="x", fetched_at=start + timedelta(days=90)), capture(3, 1, 1, 1, body="x", fetched_at=start + timedelta(days=2, seconds=1))]
+    late = cl.late_captures(captures_df(spark, rows), runs)
+    assert sorted((r.run_id, r.page, r.next_run_id, r.late_seconds) for r in late.collect()) == [
+        (1, 1, 3, 0), (1, 3, 3, 2 * 86400 + 5), (3, 1, 2, 1)]
+
+
+def test_run_summary_and_preview(spark, work_dir):
+    page = page_html([card_html("11", "a", "100"), card_html(None, "b", "200"), card_html("11", "a", "100")])
+    captures = [capture(5, 1, 1, 1, body=page, url="u1"), capture(5, 1, 1, 1, body=page, url="u1"), capture(5, 1, 2, 1, body=EMPTY_PAGE, url="u2"),
+                capture(5, 2, 1, 1, status=403, body=page, url="u0"), capture(6, 1, 2, 1, body=page, url="u3")]
+    _tables(spark, f"{work_dir}/data", page_captures=captures, runs=[(5, datetime(2024, 6, 10), None)])
+    summary = crawl_jobs.run_summary(spark, f"{work_dir}/data")
+    assert sorted(tuple(r) for r in summary.collect()) == [
+        (5, datetime(2024, 6, 10), 2, 3, 1, 3, 1, 1), (6, None, 1, 1, 0, 0, 0, 0)]
+    preview = crawl_jobs.listing_preview(spark, f"{work_dir}/data")
+    assert sorted((r.run_id, r.page, r.pos, r.title) for r in preview.collect()) == [(5, 1, 0, "a"), (5, 1, 1, "b"), (5, 1, 2, "a")]
