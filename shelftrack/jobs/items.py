@@ -13,6 +13,7 @@ from shelftrack.operators import catalog as cat
 from shelftrack.operators import categories as cs
 from shelftrack.operators import item_stats as st
 from shelftrack.operators import listings
+from shelftrack.operators import unit_prices
 from shelftrack.sources import tables as t
 
 
@@ -145,3 +146,7 @@ def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.listing_rank_changes(t.staging(spark, data_dir))
+
+
+def unit_price_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    return unit_prices.unit_price_comparison(t.catalog(spark, data_dir))
