@@ -4,7 +4,8 @@ Each stage takes ``(spark, docs, data_dir)`` with the columns of the documents
 table and returns them again; the last returns the packed pieces with their
 token ids. Between stages the documents are written as Parquet and read again.
 
-Each document needs an id of its own. Columns beyond those of the documents table are carried along up to the
+Packed pieces name their document by its id, so each document should have one of its own; documents that share an
+id are still told apart when near copies go. Columns beyond those of the documents table are carried along up to the
 last stage, and an empty table gives an empty result.
 """
 
@@ -31,9 +32,21 @@ def recognise_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    others = near_documents.near_document_groups(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near copies, the one with the smallest id (NULL counts as the largest).
+
+    Rows are told apart by a number of their own, so a clean text never goes because it shares its id with a copy.
+    """
+    root = new_work_dir(spark, "near_copies")
+    row = _unused(docs, "row")
+    # Stored, so that every later read sees the same numbers.
+    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(f"{root}/rows")
+    rows = spark.read.parquet(f"{root}/rows")
+    near_documents.near_document_groups(rows, key=row).join(rows.select(row, "doc_id"), row).write.parquet(f"{root}/groups")
+    groups = spark.read.parquet(f"{root}/groups")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", row)
+    kept = groups.groupBy("component_id").agg(F.min_by(row, order).alias("kept"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    others = groups.join(kept, "component_id").where(F.col(row) != F.col("kept")).select(row)
+    return rows.join(others, row, "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
