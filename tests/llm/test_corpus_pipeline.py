@@ -48,3 +48,19 @@ def test_texts_without_labels_stay(spark, tmp_path):
 def test_no_documents(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_near_copies_with_repeated_ids(spark, tmp_path):
+    rng = random.Random(4)
+
+    def new():
+        return " ".join(f"w{rng.randrange(5000)}" for _ in range(80))
+
+    copied, clean, twice, lone = new(), new(), new(), new()
+    rows = [(1, copied), (2, copied + " more"), (2, clean), (3, twice), (3, twice), (None, copied), (None, lone), (4, None), (4, "")]
+    docs = spark.createDataFrame([(i, text, "en", "s", 0, n) for n, (i, text) in enumerate(rows)], SCHEMA + ", row long")
+    left = corpus_pipeline.keep_one_of_near_copies(spark, docs, str(tmp_path))
+    assert left.columns == docs.columns
+    found = [(r.doc_id, r.text) for r in left.collect()]
+    wanted = [(1, copied), (2, clean), (3, twice), (None, lone), (4, None), (4, "")]
+    assert sorted(found, key=str) == sorted(wanted, key=str)
