@@ -161,3 +161,10 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     total = int(lengths.sum())
     before = np.cumsum(lengths) - lengths
     return np.arange(total) + np.repeat(starts - before, lengths)
+
+
+def unused_names(columns: Iterable[str], *names: str) -> list[str]:
+    """The names, each with as many underscores in front as it takes to differ from every column (Spark ignores case)."""
+    taken = {c.lower() for c in columns}
+    longest = max((len(c) for c in taken if c.startswith("_")), default=0)
+    return [name if name not in taken else "_" * longest + "_" + name for name in names]

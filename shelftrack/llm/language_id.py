@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelftrack.llm.arrays import TextSlice, sliced, text_slices
+from shelftrack.llm.arrays import TextSlice, sliced, text_slices, unused_names
 
 COLUMNS = 1 << 14
 ORDERS = (2, 3, 4)
@@ -109,7 +109,8 @@ def identify(texts: DataFrame, text: str, model: LanguageModel,
     ``und`` with score 0 is given to texts that are NULL or have no letter, and to all when the model knows no language.
     The score is the language's share of all positive scores, so equal evidence for two languages gives 0.5.
     """
-    rows = texts.drop(predicted, score).withColumn("_letters", F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)))
+    rows = texts.drop(predicted, score)
+    rows = rows.withColumn(*unused_names(rows.columns, "letters"), F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)))
     names = rows.columns[:-1]
     shared = texts.sparkSession.sparkContext.broadcast(model)  # its size depends on the landmarks only
 

@@ -17,6 +17,10 @@ sorted:
    are neighbours. Those that also have equal bytes before the anchor hold
    the same passage.
 
+An anchor that very many texts share, such as one in a licence line, would bring all of them into one range. Its
+passages are divided by where the anchor stands in them. Those of one part have most of their bytes in common,
+not only the anchor, and are sent to the range which these bytes name.
+
 Texts that are copies of each other are treated as one text and repeated as a whole.
 """
 
@@ -31,12 +35,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelftrack.llm.arrays import _CODES, BASE, fingerprints, mix, prefix_sums, sliced, sliding_minimum
+from shelftrack.llm.arrays import _CODES, BASE, fingerprints, mix, prefix_sums, sliced, sliding_minimum, unused_names
 from shelftrack.sources.storage import new_work_dir
 
 LENGTH = 200
 ANCHOR = 40
 RUN_SUFFIXES = 20_000
+COMMON = 4_000  # an anchor of more texts than this is common
+PART = 41  # neighbouring places of a common anchor that are sorted together; four parts cover all 161
 
 
 def anchored_windows(part) -> tuple[np.ndarray, ...]:
@@ -146,42 +152,62 @@ def repeated_starts(shared: np.ndarray, before: np.ndarray, least: np.ndarray, m
 _RUN = "place int, shared binary, sizes binary, rests binary, before binary, owners binary, spots binary"
 
 
-def _sorted_runs(texts: DataFrame, cuts: list[int]) -> DataFrame:
-    """Front-coded runs of the suffixes at repeated anchors of ``same, text, anchors``, one row per run and value range."""
-    limits = [c.to_bytes(8, "big") for c in cuts]
+def _listed(lists: pa.ListArray, row: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether each hash is in the list of its row."""
+    of_row = mix(np.repeat(np.arange(len(lists), dtype=np.uint64), np.diff(lists.offsets.to_numpy())))
+    return np.isin(mix(row.astype(np.uint64)) ^ hashes, of_row ^ lists.flatten().to_numpy().view(np.uint64))
+
+
+def _sorted_runs(texts: DataFrame, cuts: list[int], ranges: int) -> DataFrame:
+    """Front-coded runs of the suffixes at repeated anchors of ``same, text, anchors, common``, one row per run and value range (of ``ranges``)."""
+    limits = np.array([c.to_bytes(7, "big") for c in cuts], "S7")
 
     def flush(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
         rows.sort(key=lambda r: r[0])
-        heads = np.array([r[0][:7] for r in rows], "S7")
-        edges = [0, *np.searchsorted(heads, np.array([x[1:] for x in limits], "S7")).tolist(), len(rows)] if limits else [0, len(rows)]
-        for place, (a, b) in enumerate(zip(edges[:-1], edges[1:])):
-            if a < b:
-                shared, rests = front_code([r[0] for r in rows[a:b]])
-                columns = [shared.astype(np.uint8), np.fromiter(map(len, rests), np.uint8, b - a), b"".join(rests), b"".join(r[1] for r in rows[a:b]),
-                           b"".join(r[2] for r in rows[a:b]), np.array([r[3:] for r in rows[a:b]], np.int64)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([place], pa.int32()), *(pa.array([x if isinstance(x, bytes) else x.tobytes()], pa.binary()) for x in columns)],
-                    ["place", "shared", "sizes", "rests", "before", "owners", "spots"])
+        places = np.searchsorted(limits, np.array([r[0][:7] for r in rows], "S7"), side="right")
+        named = np.array([r[1] for r in rows])
+        places = np.where(named < 0, places, named)
+        order = np.argsort(places, kind="stable")
+        for some in np.split(order, np.flatnonzero(np.diff(places[order])) + 1):
+            own = [rows[i] for i in some.tolist()]
+            shared, rests = front_code([r[0] for r in own])
+            columns = [shared.astype(np.uint8), np.fromiter(map(len, rests), np.uint8, len(own)), b"".join(rests), b"".join(r[2] for r in own),
+                       b"".join(r[3] for r in own), np.array([r[4:] for r in own], np.int64)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([places[some[0]]], pa.int32()), *(pa.array([x if isinstance(x, bytes) else x.tobytes()], pa.binary()) for x in columns)],
+                ["place", "shared", "sizes", "rests", "before", "owners", "spots"])
 
     def run(batches):
         rows: list[tuple] = []
         for some, part in sliced(batches, 1):
-            owners, wanted = some.column(0).to_pylist(), some.column(2)
+            owners, raw = some.column(0).to_pylist(), part.data.tobytes()
             row, first, last, anchor, hashes = anchored_windows(part)
-            sizes = np.diff(wanted.offsets.to_numpy())
-            pairs = np.stack([np.repeat(np.arange(len(part)), sizes), wanted.flatten().to_numpy()]).T
-            keys = mix(pairs[:, 0].astype(np.uint64)) ^ pairs[:, 1].view(np.uint64) if len(pairs) else np.zeros(0, np.uint64)
-            keep = np.isin(mix(row.astype(np.uint64)) ^ hashes, keys)
-            raw = part.data.tobytes()
-            for r, a, b, p in zip(*(x[keep].tolist() for x in (row, first, last, anchor))):
-                rows.append((raw[p: b + LENGTH], raw[a:p][::-1].ljust(LENGTH - ANCHOR, b"\0"), owners[r], p - b, p - a, p - int(part.offsets[r])))
+
+            def add(which: np.ndarray, starts: np.ndarray, ends: np.ndarray, places: np.ndarray) -> None:
+                found = (row[which], starts[which], ends[which], anchor[which], places[which])
+                for r, a, b, p, place in zip(*(x.tolist() for x in found)):
+                    rows.append((raw[p: b + LENGTH], place, raw[a:p][::-1].ljust(LENGTH - ANCHOR, b"\0"), owners[r],
+                                 p - b, p - a, p - int(part.offsets[r])))
+
+            common = _listed(some.column(3), row, hashes)
+            add(_listed(some.column(2), row, hashes) & ~common, first, last, np.full(len(row), -1))
+            if common.any():
+                sums = prefix_sums(part.data)
+                for least in range(0, LENGTH - ANCHOR + 1, PART):
+                    most = min(least + PART - 1, LENGTH - ANCHOR)
+                    a, b = np.maximum(first, anchor - most), np.minimum(last, anchor - least)
+                    which = common & (a <= b)
+                    # All passages of this part hold the bytes from the last possible start to the first possible end.
+                    shared = np.zeros(len(row), np.uint64)
+                    shared[which] = fingerprints(sums, anchor[which] - least, anchor[which] - most + LENGTH)
+                    add(which, a, b, (shared % np.uint64(ranges)).astype(np.int64))
             if len(rows) >= RUN_SUFFIXES:
                 yield from flush(rows)
                 rows = []
         if rows:
             yield from flush(rows)
 
-    return texts.select("same", "text", "anchors").mapInArrow(run, _RUN)
+    return texts.select("same", "text", "anchors", "common").mapInArrow(run, _RUN)
 
 
 def _merge_range(table: pa.Table) -> pa.Table:
@@ -212,11 +238,15 @@ def _merge_range(table: pa.Table) -> pa.Table:
 
 
 def _anchors(texts: DataFrame) -> DataFrame:
-    """``doc, anchor, head, twice``: the anchors of every text, for some the first bytes there, and whether it has two such."""
+    """``doc, rest, anchor, head, twice``: the anchors of every text, for some the first bytes there, and whether it has two such.
+
+    ``doc`` and ``rest`` are the first two groups of seven bytes of the text's MD5 digest.
+    """
     def run(batches):
         for _, part in sliced(batches, 0):
             row, _, _, anchor, hashes = anchored_windows(part)
-            docs = np.array([int.from_bytes(hashlib.md5(part.text(i)).digest()[:7], "big") for i in range(len(part))], np.int64)
+            digests = [hashlib.md5(part.text(i)).digest() for i in range(len(part))]
+            docs, rests = (np.array([int.from_bytes(d[k: k + 7], "big") for d in digests], np.int64) for k in (0, 7))
             order = np.lexsort((hashes, row))
             row, anchor, hashes = row[order], anchor[order], hashes[order]
             new = np.append(True, (np.diff(row) != 0) | (hashes[1:] != hashes[:-1])) if len(row) else np.zeros(0, bool)
@@ -227,10 +257,10 @@ def _anchors(texts: DataFrame) -> DataFrame:
             # One in 64 is plenty to divide the values into ranges.
             sampled = pa.array(head, mask=hashes[first] % np.uint64(64) != 0)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(docs[row[first]]), pa.array(hashes[first].view(np.int64)), sampled,
-                 pa.array(np.diff(np.append(first, len(row))) > 1)], ["doc", "anchor", "head", "twice"])
+                [pa.array(docs[row[first]]), pa.array(rests[row[first]]), pa.array(hashes[first].view(np.int64)), sampled,
+                 pa.array(np.diff(np.append(first, len(row))) > 1)], ["doc", "rest", "anchor", "head", "twice"])
 
-    return texts.mapInArrow(run, "doc long, anchor long, head long, twice boolean")
+    return texts.mapInArrow(run, "doc long, rest long, anchor long, head long, twice boolean")
 
 
 def repeated_spans(documents: DataFrame, text: str) -> DataFrame:
@@ -240,17 +270,19 @@ def repeated_spans(documents: DataFrame, text: str) -> DataFrame:
     texts = documents.select(F.coalesce(F.col(text), F.lit("")).alias("text")).where(F.octet_length("text") >= LENGTH)
     _anchors(texts).write.parquet(f"{root}/anchors")
     anchors = spark.read.parquet(f"{root}/anchors")
-    repeated = (anchors.groupBy("anchor").agg(F.min("doc").alias("a"), F.max("doc").alias("b"), F.max("twice").alias("twice"))
-                .where("a != b or twice").select("anchor"))
-    anchors.join(repeated, "anchor", "left_semi").select("doc", "anchor", "head").write.parquet(f"{root}/repeated")
+    repeated = (anchors.groupBy("anchor").agg(F.min("doc").alias("a"), F.max("doc").alias("b"), F.max("twice").alias("twice"), F.count(F.lit(1)).alias("n"))
+                .where("a != b or twice").select("anchor", (F.col("n") > COMMON).alias("common")))
+    anchors.join(repeated, "anchor").select("doc", "rest", "anchor", "head", "common").write.parquet(f"{root}/repeated")
     kept = spark.read.parquet(f"{root}/repeated")
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cuts = kept.agg(F.percentile_approx("head", [k / ranges for k in range(1, ranges)] or [0.5], 10_000)).first()[0]
+    cuts = kept.where("not common").agg(F.percentile_approx("head", [k / ranges for k in range(1, ranges)] or [0.5], 10_000)).first()[0]
     hexed = F.md5("text")
-    one = (texts.groupBy(F.unhex(hexed).alias("same")).agg(F.any_value("text").alias("text"))
-           .withColumn("doc", F.conv(F.hex(F.substring("same", 1, 7)), 16, 10).cast("long")))
-    wanted = kept.groupBy("doc").agg(F.collect_set("anchor").alias("anchors"))
-    runs = _sorted_runs(one.join(wanted, "doc"), sorted(set(cuts or [])))
+    # Texts are grouped and joined by the same two numbers, so that they are shuffled once.
+    own = [F.conv(F.substring(hexed, k, 14), 16, 10).cast("long").alias(name) for k, name in ((1, "doc"), (15, "rest"))]
+    one = texts.groupBy(*own).agg(F.any_value("text").alias("text")).withColumn("same", F.unhex(hexed))
+    wanted = kept.groupBy("doc", "rest").agg(
+        F.collect_set("anchor").alias("anchors"), F.collect_set(F.when(F.col("common"), F.col("anchor"))).alias("common"))
+    runs = _sorted_runs(one.join(wanted, ["doc", "rest"]), sorted(set(cuts or [])), ranges)
     found = runs.groupBy("place").applyInArrow(_merge_range, "same binary, first long, last long")
     copied = (texts.groupBy(F.unhex(hexed).alias("same"), F.octet_length("text").alias("size")).agg(F.count(F.lit(1)).alias("n"))
               .where("n > 1").select("same", F.lit(0).cast("long").alias("first"), (F.col("size") - LENGTH).cast("long").alias("last")))
@@ -266,9 +298,10 @@ def remove_repeated_passages(documents: DataFrame, text: str = "text", output: s
     rows = documents.drop(*(c for c in added if c != text))
     names = rows.columns
     place = names.index(text)
-    spans = repeated_spans(documents, text).withColumnsRenamed({"same": "_same", "spans": "_spans"})
-    joined = (rows.withColumn("_own", F.unhex(F.md5(F.coalesce(F.col(text), F.lit("")))))
-              .join(spans, F.col("_own") == F.col("_same"), "left").select(*names, "_spans"))
+    own, same, found = unused_names(names, "own", "same", "spans")
+    spans = repeated_spans(documents, text).withColumnsRenamed({"same": same, "spans": found})
+    joined = (rows.withColumn(own, F.unhex(F.md5(F.coalesce(F.col(text), F.lit("")))))
+              .join(spans, F.col(own) == F.col(same), "left").select(*names, found))
 
     def run(batches):
         for some, part in sliced(batches, place):

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+from shelftrack.llm import repeated_passages
 from shelftrack.llm.repeated_passages import front_code, merge_runs, remove_repeated_passages
 
 
@@ -55,5 +56,39 @@ def test_equal_to_brute_force(spark):
     assert got == want
 
 
+def test_one_line_in_most_texts(spark, monkeypatch):
+    """Texts that share a line, some with its surroundings, are dealt over all ranges and still equal the brute-force search."""
+    monkeypatch.setattr(repeated_passages, "COMMON", 20)
+    rng = random.Random(9)
+
+    def new(n):
+        return "".join(rng.choices("abcdefgh ", k=n))
+
+    line, passage, around = new(130), new(450), [new(90) for _ in range(40)]
+    texts = [new(250) + line + new(250) for _ in range(300)]
+    texts += [new(rng.randrange(150)) + rng.choice(around) + line + rng.choice(around) + new(150) for _ in range(60)]
+    texts += [new(rng.randrange(150)) + passage[rng.randrange(40):] + new(150) for _ in range(60)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    shares, sort = [], repeated_passages._sorted_runs
+
+    def watched(*args):
+        runs = sort(*args)
+        counts = {}
+        for r in runs.select("place", "sizes").collect():
+            counts[r.place] = counts.get(r.place, 0) + len(r.sizes)
+        shares.append(max(counts.values()) / sum(counts.values()))
+        return runs
+
+    monkeypatch.setattr(repeated_passages, "_sorted_runs", watched)
+    got = {r.doc_id: (bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in remove_repeated_passages(rows).collect()}
+    assert got == dict(enumerate(brute_force([t.encode() for t in texts])))
+    assert shares[0] < 0.4  # of all suffixes in the largest of eight ranges
+
+
+def test_other_columns_stay(spark):
+    rows = spark.createDataFrame([("z" * 300, 1, 2, 3, 4)], "text string, own int, same int, _spans int, SPANS int")
+    assert remove_repeated_passages(rows).drop("kept").collect() == [("z" * 300, 1, 2, 3, 4, 300, 300, 1)]
+
+
 def test_no_rows(spark):
     assert remove_repeated_passages(spark.createDataFrame([], "text string")).count() == 0
