@@ -254,8 +254,8 @@ def _anchors(texts: DataFrame) -> DataFrame:
             head = np.zeros(len(first), np.int64)
             for k in range(7):
                 head = head << 8 | part.data[anchor[first] + k]
-            # One in 64 is plenty to divide the values into ranges.
-            sampled = pa.array(head, mask=hashes[first] % np.uint64(64) != 0)
+            # One in 64 is plenty to divide the values into ranges. Drawn per text, so that frequent anchors count in full.
+            sampled = pa.array(head, mask=mix(hashes[first] ^ docs[row[first]].view(np.uint64)) % np.uint64(64) != 0)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(docs[row[first]]), pa.array(rests[row[first]]), pa.array(hashes[first].view(np.int64)), sampled,
                  pa.array(np.diff(np.append(first, len(row))) > 1)], ["doc", "rest", "anchor", "head", "twice"])
