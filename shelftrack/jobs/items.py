@@ -13,7 +13,9 @@ from shelftrack.operators import catalog as cat
 from shelftrack.operators import categories as cs
 from shelftrack.operators import item_stats as st
 from shelftrack.operators import listings
+from shelftrack.operators import search
 from shelftrack.operators import unit_prices
+from shelftrack.sources import storage
 from shelftrack.sources import tables as t
 
 
@@ -150,3 +152,10 @@ def listing_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unit_price_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return unit_prices.unit_price_comparison(t.catalog(spark, data_dir))
+
+
+def catalog_search_index(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write the word index behind a search box to ``path`` and return it as read from there."""
+    path = path or f"{storage.new_work_dir(spark, 'search_index')}/index"
+    search.write_index(search.search_index(t.catalog(spark, data_dir)), path)
+    return spark.read.parquet(path)
