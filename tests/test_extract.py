@@ -1,7 +1,9 @@
 """Card extraction: round trip from rendered pages and the odd cases of the page rules."""
 
 import math
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -161,3 +163,26 @@ def test_scanner_agrees_with_standard_parser_on_odd_pages(odd):
     assert bodies
     for (body,) in bodies:
         assert scan_cards(body) == reference(body)
+
+
+def test_memory_of_a_parse_does_not_grow_with_the_batch():
+    """Spark hands over thousands of pages at once; only a few at a time may become Python objects."""
+    body = page_html([card_html(str(i), f"item {i}", "1,000") for i in range(20)])
+
+    def most_held(n_pages: int) -> int:
+        rows = [dict.fromkeys(ex._KEEP) | {"html": body, "page": n} for n in range(n_pages)]
+        kinds = [(name, pa.string() if name == "html" else pa.int64()) for name in rows[0]]
+        batch = pa.RecordBatch.from_pylist(rows, pa.schema(kinds))
+        del rows
+        pages = []
+        tracemalloc.start()
+        for parsed in ex._scan_batches(True)([batch]):
+            assert set(parsed["n_cards"].to_pylist()) == {20}
+            pages += parsed["page"].to_pylist()
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert pages == list(range(n_pages))
+        return most
+
+    most_held(1)  # fills caches
+    assert most_held(640) < 2 * most_held(64)
