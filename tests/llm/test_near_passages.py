@@ -92,3 +92,11 @@ def test_chains_of_versions(spark):
     for pairs in wanted:
         assert sum(group[i] == group[j] for i, j in pairs) >= 0.95 * len(pairs)
         assert {i for pair in pairs for i in pair} <= matched
+
+
+def test_all_pairs_of_texts_with_a_common_passage(spark):
+    rng = random.Random(7)
+    passage, *others = [" ".join(f"w{rng.randrange(9000)}" for _ in range(60)) for _ in range(41)]
+    rows = [(n, f"{other} {passage}" if n % 2 else f"{passage} {other}") for n, other in enumerate(others)]
+    found = near_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.other_id) for r in found} == {(a, b) for a in range(40) for b in range(40) if a != b}
