@@ -34,7 +34,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelftrack.llm.arrays import mix, shingles, sliced, text_slices, words_of
+from shelftrack.llm.arrays import mix, shingles, sliced, text_slices, unused_names, words_of
 from shelftrack.operators.components import connected_components
 from shelftrack.sources.storage import new_work_dir
 
@@ -214,17 +214,24 @@ def _linked(members: DataFrame, by: list[str], percent: int) -> DataFrame:
     return members.groupBy(*by).applyInArrow(run, "family long, key long, group long, linked long, main boolean")
 
 
-def likely_among(rows: DataFrame, keys: DataFrame, key: str = "key") -> DataFrame:
-    """``rows`` without most of those whose key is not in ``keys``, so that a join after it shuffles less.
+def divided(rows: DataFrame, keys: DataFrame, key: str = "key") -> tuple[DataFrame, DataFrame]:
+    """``rows`` in two parts: all whose key is in ``keys``, with a few others, and the rest, which a join with ``keys`` can leave out.
 
-    Keys are hashed to a broadcast bitmap of ``FILTER_BITS``; every row whose key is in ``keys`` stays.
+    Keys are hashed to a broadcast bitmap of ``FILTER_BITS``.
     """
+    part, bits = unused_names(rows.columns, "part", "bits")
     slot = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS)) + 1
-    bitmaps = keys.groupBy(F.bitmap_bucket_number(slot).alias("_part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("_bits"))
+    bitmaps = keys.groupBy(F.bitmap_bucket_number(slot).alias(part)).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias(bits))
     at = F.bitmap_bit_position(slot).cast("int")
-    byte = F.conv(F.hex(F.substring("_bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    return (rows.withColumn("_part", F.bitmap_bucket_number(slot)).join(F.broadcast(bitmaps), "_part")
-            .where(F.getbit(byte, at % 8) == 1).select(rows.columns))
+    byte = F.conv(F.hex(F.substring(bits, F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    listed = F.coalesce(F.getbit(byte, at % 8) == 1, F.lit(False))
+    marked = rows.withColumn(part, F.bitmap_bucket_number(slot)).join(F.broadcast(bitmaps), part, "left")
+    return marked.where(listed).select(rows.columns), marked.where(~listed).select(rows.columns)
+
+
+def likely_among(rows: DataFrame, keys: DataFrame, key: str = "key") -> DataFrame:
+    """``rows`` without most of those whose key is not in ``keys``, so that a join after it shuffles less."""
+    return divided(rows, keys, key)[0]
 
 
 def _groups(family: DataFrame, texts: DataFrame, percent: int, root: str) -> DataFrame:

@@ -36,7 +36,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelftrack.llm.arrays import _CODES, BASE, fingerprints, mix, prefix_sums, sliced, sliding_minimum, unused_names
-from shelftrack.sources.storage import new_work_dir
+from shelftrack.llm.near_documents import divided, likely_among
+from shelftrack.sources.storage import new_work_dir, stored
 
 LENGTH = 200
 ANCHOR = 40
@@ -277,9 +278,9 @@ def repeated_spans(documents: DataFrame, text: str) -> DataFrame:
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cuts = kept.where("not common").agg(F.percentile_approx("head", [k / ranges for k in range(1, ranges)] or [0.5], 10_000)).first()[0]
     hexed = F.md5("text")
-    # Texts are grouped and joined by the same two numbers, so that they are shuffled once.
+    # Texts are grouped and joined by the same two numbers, so that they are shuffled once, and most without a repeated anchor never.
     own = [F.conv(F.substring(hexed, k, 14), 16, 10).cast("long").alias(name) for k, name in ((1, "doc"), (15, "rest"))]
-    one = texts.groupBy(*own).agg(F.any_value("text").alias("text")).withColumn("same", F.unhex(hexed))
+    one = likely_among(texts.select(*own, "text"), kept, "doc").groupBy("doc", "rest").agg(F.any_value("text").alias("text")).withColumn("same", F.unhex(hexed))
     wanted = kept.groupBy("doc", "rest").agg(
         F.collect_set("anchor").alias("anchors"), F.collect_set(F.when(F.col("common"), F.col("anchor"))).alias("common"))
     runs = _sorted_runs(one.join(wanted, ["doc", "rest"]), sorted(set(cuts or [])), ranges)
@@ -299,9 +300,12 @@ def remove_repeated_passages(documents: DataFrame, text: str = "text", output: s
     names = rows.columns
     place = names.index(text)
     own, same, found = unused_names(names, "own", "same", "spans")
-    spans = repeated_spans(documents, text).withColumnsRenamed({"same": same, "spans": found})
-    joined = (rows.withColumn(own, F.unhex(F.md5(F.coalesce(F.col(text), F.lit("")))))
-              .join(spans, F.col(own) == F.col(same), "left").select(*names, found))
+    spans = stored(repeated_spans(documents, text), "repeated_spans").withColumnsRenamed({"same": same, "spans": found})
+    named = rows.withColumn(own, F.unhex(F.md5(F.coalesce(F.col(text), F.lit("")))))
+    # Texts that keep all their bytes are not shuffled.
+    cut, whole = divided(named, spans.select(F.col(same).alias(own)), own)
+    joined = (cut.join(spans, F.col(own) == F.col(same), "left").select(*names, found)
+              .union(whole.select(*names, F.lit(None).cast(spans.schema[found].dataType).alias(found))))
 
     def run(batches):
         for some, part in sliced(batches, place):

@@ -92,3 +92,23 @@ def test_other_columns_stay(spark):
 
 def test_no_rows(spark):
     assert remove_repeated_passages(spark.createDataFrame([], "text string")).count() == 0
+
+
+def test_only_texts_with_repeated_passages_are_joined(spark, monkeypatch):
+    rng = random.Random(4)
+    texts = ["".join(rng.choices("abcdefgh ", k=400)) for _ in range(300)]
+    texts += [texts[k][100:350] for k in range(5)] + [None, ""]
+    rows = spark.createDataFrame([(i, t, -i) for i, t in enumerate(texts)], "doc_id long, text string, part int")
+    divide, parts = repeated_passages.divided, []
+
+    def watched(*args):
+        parts.extend(divide(*args))
+        return parts
+
+    monkeypatch.setattr(repeated_passages, "divided", watched)
+    got = remove_repeated_passages(rows).collect()
+    joined, others = ([r.doc_id for r in part.collect()] for part in parts)
+    assert set(joined) >= {*range(5), *range(300, 305)} and len(joined) < 20
+    assert sorted(joined + others) == list(range(len(texts)))
+    assert all(r.part == -r.doc_id for r in got)
+    assert {r.doc_id: bytes(r.kept) for r in got} == {i: kept for i, (kept, *_) in enumerate(brute_force([(t or "").encode() for t in texts]))}
