@@ -215,7 +215,11 @@ def decode(encoded: DataFrame, ids: str, model: bytes, output: str = "decoded")
         for batch in batches:
             for first in range(0, len(batch), 100):
                 part = batch.slice(first, 100)
-                texts = [None if x is None else pieces.decode(x) for x in part.column(names.index(ids)).to_pylist()]
+                lists = part.column(names.index(ids))
+                # Lists cut from one NumPy array: Arrow's own conversion takes longer than decoding.
+                ends, values = lists.offsets.to_numpy().tolist(), lists.values.to_numpy(zero_copy_only=False)
+                texts = [pieces.decode(values[a:b].tolist()) if given else None
+                         for a, b, given in zip(ends, ends[1:], lists.is_valid().to_pylist())]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*names, output])
 
     return rows.mapInArrow(run, T.StructType([*rows.schema.fields, T.StructField(output, T.StringType())]))

@@ -47,3 +47,10 @@ def test_tables(spark, model, library):
 def test_no_rows_and_missing_ids(spark, model):
     assert encode(spark.createDataFrame([], "text string"), "text", model).count() == 0
     assert decode(spark.createDataFrame([(None,)], "ids array<int>"), "ids", model).first().decoded is None
+
+
+def test_decode_many_rows_with_missing_and_empty_ids(spark, model, library):
+    ids = [None if i % 7 == 3 else library.encode(f"row {i} é\U0001f642") * (i % 5) for i in range(350)]
+    rows = spark.createDataFrame(list(enumerate(ids)), "n int, ids array<int>").coalesce(1)
+    want = [None if x is None else library.decode(x) for x in ids]
+    assert [r.decoded for r in decode(rows, "ids", model).orderBy("n").collect()] == want
