@@ -3,8 +3,11 @@
 import random
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
-from shelftrack.llm.near_passages import compact_windows, near_passages, verify
+from shelftrack.llm.arrays import text_slices
+from shelftrack.llm.near_passages import compact_windows, near_passages, verify, windows_of
 
 
 def test_compact_windows():
@@ -95,8 +98,39 @@ def test_chains_of_versions(spark):
 
 
 def test_all_pairs_of_texts_with_a_common_passage(spark):
+    """Every two texts are linked through the same third one, each with words of the passage."""
     rng = random.Random(7)
     passage, *others = [" ".join(f"w{rng.randrange(9000)}" for _ in range(60)) for _ in range(41)]
     rows = [(n, f"{other} {passage}" if n % 2 else f"{passage} {other}") for n, other in enumerate(others)]
     found = near_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert {(r.doc_id, r.other_id) for r in found} == {(a, b) for a in range(40) for b in range(40) if a != b}
+    [hub] = {r.doc_id for r in found} - {r.doc_id for r in found if len({o.other_id for o in found if o.doc_id == r.doc_id}) < 39}
+    assert {(r.doc_id, r.other_id) for r in found} == {pair for n in range(40) if n != hub for pair in ((n, hub), (hub, n))}
+    for r in found:
+        words = rows[r.doc_id][1].split()[r.start_word:r.end_word]
+        assert words == rows[r.other_id][1].split()[r.other_start:r.other_end]
+        assert len(words) >= 50 and " ".join(words) in passage
+
+
+def test_a_repeated_shingle_has_one_window():
+    texts = pa.array(["one two " * 3000, "word " * 3000, "one two " * 20])
+    [part] = text_slices(texts)
+    same, turn, *_ = windows_of(part)
+    assert len(same) == len(set(zip(same.tolist(), turn.tolist()))) == 2 * 3
+
+
+@pytest.mark.parametrize("block", [3, 1000])
+def test_texts_that_share_a_short_line_and_two_passages(spark, monkeypatch, block):
+    """A line of 30 words is no passage, but texts with it that share more are linked, whichever comes first."""
+    monkeypatch.setattr("shelftrack.llm.near_passages.BLOCK", block)
+    rng = random.Random(9)
+
+    def new(n):
+        return " ".join(f"w{rng.randrange(9000)}" for _ in range(n))
+
+    line = new(30)
+    rows = [(n, f"{new(60)} {line} {new(60)}") for n in range(20)]
+    for k in range(6):
+        around = new(25), new(25)
+        rows += [(100 + 2 * k + i, f"{new(40)} {around[0]} {line} {around[1]} {new(40)}") for i in range(2)]
+    found = near_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.other_id) for r in found} == {(100 + 2 * k + i, 101 + 2 * k - i) for k in range(6) for i in range(2)}
