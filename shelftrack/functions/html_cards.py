Card scanner: do less for each tag of a page (product_best_offers)

Symptom: product_best_offers took 2644 CPU seconds per GB of captures, although grouping its offers is cheap.
Evidence: Over 17,274 captured pages, 2153 of those seconds were Python, nearly all in the page scan. Matching the markup is about a tenth of the scan; the rest read all attributes of tags with a class and kept an object for every open element.
Fix: The scanner takes the class from the tag match, reads other attributes only where a card needs them, keeps objects only for elements that matter to a card, and reads an element that holds only text in one step. The cards found are the same.
Effect: at 1 GB of input CPU 1499 -> 943 s, shuffle 0.71 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 117 -> 64 s, peak JVM execution memory of a task 191 -> 191 MB; at 6 GB of input CPU 7654 -> 4664 s, shuffle 9.98 -> 9.98 GB, spill 0.00 -> 0.00 GB, read 5.51 -> 5.51 GB, longest task 236 -> 138 s, peak JVM execution memory of a task 218 -> 218 MB; with hot keys, at 1 GB of input CPU 1430 -> 1098 s, shuffle 0.71 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.91 GB, longest task 119 -> 73 s, peak JVM execution memory of a task 191 -> 191 MB.

@@ -4,9 +4,9 @@ This is the only per-row Python in the engine. It runs inside an Arrow batch
 function (see :func:`shelftrack.operators.extract.parse_captures`) and turns
 one page body into a list of raw cards; every conversion of the raw texts is
 done afterwards by native Spark expressions. Page bodies are most of the data,
-so the scanner tokenizes with a few compiled patterns and reads attributes
-only of the tags it needs (class of every element; all of a card's and an
-image's), rather than building a full parse of every tag.
+so the scanner tokenizes with a few compiled patterns, reads only the attributes
+it needs and remembers no more than the tag name of an open element, unless its
+class says that it is a card or holds a part of one.
 
 A card is any element whose class attribute holds the whole token
 ``baby-product-link``. Within a card the scanner collects the concatenated
@@ -27,6 +27,7 @@ differently from a browser.
 from __future__ import annotations
 
 import re
+from collections.abc import Collection
 from html import unescape
 
 CARD_CLASS = "baby-product-link"
@@ -72,15 +73,17 @@ _LIST_ITEM_BOUNDARY = frozenset(
 )
 _P_SCOPE_BOUNDARY = frozenset("applet button caption html marquee object table td template th".split())
 
-_IMPLIED_CLOSERS = _CLOSES_P | {"a"}
-
-_ASCII_WS = re.compile(r"[ \t\n\f\r]+")
+_P, _LI, _DT_DD, _A = frozenset({"p"}), frozenset({"li"}), frozenset({"dt", "dd"}), frozenset({"a"})
 
+# By the tag that starts: which open elements it closes, and the elements beyond which none is closed.
+_IMPLIED_CLOSES = {tag: [(_P, _P_SCOPE_BOUNDARY)] for tag in _CLOSES_P} | {"a": [(_A, frozenset())]}
+_IMPLIED_CLOSES["li"].append((_LI, _LIST_ITEM_BOUNDARY))
+_IMPLIED_CLOSES["dt"].append((_DT_DD, _LIST_ITEM_BOUNDARY))
+_IMPLIED_CLOSES["dd"].append((_DT_DD, _LIST_ITEM_BOUNDARY))
 
-def class_tokens(value: str | None) -> frozenset[str]:
-    if not value:
-        return frozenset()
-    return frozenset(t for t in _ASCII_WS.split(value) if t)
+_ASCII_WS = re.compile(r"[ \t\n\f\r]+")
+_KNOWN_CLASSES = frozenset({CARD_CLASS, IMAGE_CLASS, *FIELD_CLASSES})
+_NO_CLASSES: frozenset[str] = frozenset()
 
 
 class _Card:
@@ -100,10 +103,12 @@ class _Card:
 
 
 class _Element:
-    __slots__ = ("tag", "classes", "card", "buffers")
+    """An open element with a known class; ``depth`` is its place among all open elements."""
+
+    __slots__ = ("depth", "classes", "card", "buffers")
 
-    def __init__(self, tag: str, classes: frozenset[str]):
-        self.tag = tag
+    def __init__(self, depth: int, classes: frozenset[str]):
+        self.depth = depth
         self.classes = classes
         self.card: _Card | None = None
         self.buffers: list[list[str]] = []
@@ -116,14 +121,16 @@ _MARKUP = re.compile(
     | <![^>]*>                                            # declaration
     | <\?[^>]*>                                           # processing instruction
     | </(?P<end>[a-zA-Z][^\s/>]*)[^>]*>                    # end tag
-    | <(?P<start>[a-zA-Z][^\s/>]*+)(?P<attrs>(?:[\s/]++|[^\s/>][^\s/>=]*+   # start tag: attribute names,
+    | <(?P<start>[a-zA-Z][^\s/>]*+)                        # start tag, most often with its class first;
+        (?:\s++class="(?P<classes>[^"&]*+)")?+
+        (?P<attrs>(?:[\s/]++|[^\s/>][^\s/>=]*+             # attribute names,
         (?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+|(?=>))|(?!\s*+=)))*+)>  # and after "=" a value, where quotes count
+        (?:(?P<text>[^<]*+)</(?P=start)>)?+                # and the whole element, if it holds only text
+    | <(?P<unended>/?[a-zA-Z]|[!?])                        # only a missing ">" keeps it from being one of the above
     """,
     re.S | re.X,
 )
 _ATTR = re.compile(r"""([^\s/>][^\s/>=]*+)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|([^\s>"'][^\s>]*)))?""")
-# Markup that only a missing ">" keeps from matching: the rest of the page belongs to it.
-_UNENDED = re.compile(r"<(?:/?[a-zA-Z]|[!?])")
 # Elements whose content is text only, and whether entities are decoded in it.
 _RAW_TEXT = {"script": False, "style": False, "xmp": False, "iframe": False, "noembed": False, "noframes": False,
              "textarea": True, "title": True}
@@ -132,85 +139,83 @@ _RAW_TEXT = {"script": False, "style": False, "xmp": False, "iframe": False, "no
 def _attributes(raw: str) -> dict[str, str]:
     """Attribute values by lower-cased name (first occurrence wins; no value gives '')."""
     out: dict[str, str] = {}
-    for m in _ATTR.finditer(raw):
-        name = m.group(1).lower()
-        if name in out:
-            continue
-        value = m.group(2) if m.group(2) is not None else m.group(3) if m.group(3) is not None else m.group(4)
-        out[name] = "" if value is None else unescape(value)
+    for name, quoted, single_quoted, bare in _ATTR.findall(raw):
+        out.setdefault(name.lower(), unescape(quoted or single_quoted or bare))
     return out
 
 
-def _classes(raw: str) -> frozenset[str]:
-    if "class" not in raw and "CLASS" not in raw.upper():
-        return frozenset()
-    return class_tokens(_attributes(raw).get("class"))
+def _attribute(raw: str, wanted: str) -> str | None:
+    """The value that :func:`_attributes` gives for one name; later attributes are not read."""
+    for m in _ATTR.finditer(raw):
+        if m[1].lower() == wanted:
+            return unescape(m[2] or m[3] or m[4] or "")
+    return None
+
+
+def _known_classes(value: str | None, raw: str) -> frozenset[str]:
+    """Known tokens of an element's class attribute, whose ``value`` is None unless it stood first."""
+    if value is None:
+        if "class" not in raw and "CLASS" not in raw.upper():
+            return _NO_CLASSES
+        value = _attribute(raw, "class") or ""
+    return _KNOWN_CLASSES.intersection(_ASCII_WS.split(value))
 
 
 class CardScanner:
     """Collects the raw cards of one page body in a single left-to-right scan."""
 
     def __init__(self) -> None:
-        self.stack: list[_Element] = []
+        self.tags: list[str] = []  # of all open elements
+        self.known: list[_Element] = []  # the open elements with a known class
         self.cards: list[_Card] = []
         self._active: list[list[str]] = []
 
-    # -- element stack -------------------------------------------------
-    def _refresh_active(self) -> None:
-        self._active = [b for e in self.stack for b in e.buffers]
-
-    def _pop_to(self, index: int) -> None:
-        del self.stack[index:]
-        self._refresh_active()
-
-    def _close_nearest(self, tags: frozenset[str], boundary: frozenset[str]) -> None:
-        for i in range(len(self.stack) - 1, -1, -1):
-            tag = self.stack[i].tag
+    # -- open elements -------------------------------------------------
+    def _pop_to(self, depth: int) -> None:
+        del self.tags[depth:]
+        if self.known and self.known[-1].depth >= depth:
+            while self.known and self.known[-1].depth >= depth:
+                self.known.pop()
+            self._active = [b for e in self.known for b in e.buffers]
+
+    def _close_nearest(self, tags: Collection[str], boundary: Collection[str]) -> None:
+        for depth in range(len(self.tags) - 1, -1, -1):
+            tag = self.tags[depth]
             if tag in tags:
-                self._pop_to(i)
+                self._pop_to(depth)
                 return
             if tag in boundary:
                 return
 
-    def _implicit_closes(self, tag: str) -> None:
-        if tag in _CLOSES_P:
-            self._close_nearest(frozenset({"p"}), _P_SCOPE_BOUNDARY)
-        if tag == "li":
-            self._close_nearest(frozenset({"li"}), _LIST_ITEM_BOUNDARY)
-        elif tag in ("dt", "dd"):
-            self._close_nearest(frozenset({"dt", "dd"}), _LIST_ITEM_BOUNDARY)
-        elif tag == "a":
-            self._close_nearest(frozenset({"a"}), frozenset())
-
     # -- tokens --------------------------------------------------------
-    def start(self, tag: str, raw_attrs: str) -> None:
+    def start(self, tag: str, class_value: str | None, raw_attrs: str) -> None:
         if tag == "img":
             self._image(raw_attrs)
         if tag in VOID_ELEMENTS:
             return
-        if tag in _IMPLIED_CLOSERS:
-            self._implicit_closes(tag)
-        el = _Element(tag, _classes(raw_attrs))
-        if el.classes:
-            open_cards = [e.card for e in self.stack if e.card is not None]
-            for token, field in FIELD_CLASSES.items():
-                if token in el.classes:
-                    for card in open_cards:
-                        buf: list[str] = []
-                        card.buffers[field].append(buf)
-                        el.buffers.append(buf)
-            if CARD_CLASS in el.classes:
-                el.card = _Card(_attributes(raw_attrs))
-                self.cards.append(el.card)
-        self.stack.append(el)
-        if el.buffers:
-            self._active.extend(el.buffers)
+        for closed, boundary in _IMPLIED_CLOSES.get(tag, ()):
+            if not closed.isdisjoint(self.tags):
+                self._close_nearest(closed, boundary)
+        classes = _known_classes(class_value, raw_attrs)
+        if classes:
+            self._open_known(_Element(len(self.tags), classes), raw_attrs)
+        self.tags.append(tag)
+
+    def _open_known(self, el: _Element, raw_attrs: str) -> None:
+        for field in [FIELD_CLASSES[token] for token in el.classes if token in FIELD_CLASSES]:
+            for holder in self.known:
+                if holder.card is not None:
+                    buf: list[str] = []
+                    holder.card.buffers[field].append(buf)
+                    el.buffers.append(buf)
+        if CARD_CLASS in el.classes:
+            el.card = _Card(_attributes(raw_attrs))
+            self.cards.append(el.card)
+        self.known.append(el)
+        self._active.extend(el.buffers)
 
     def end(self, tag: str) -> None:
-        for i in range(len(self.stack) - 1, -1, -1):
-            if self.stack[i].tag == tag:
-                self._pop_to(i)
-                return
+        self._close_nearest((tag,), ())
 
     def text(self, data: str, decode: bool = True) -> None:
         if self._active and data:
@@ -220,48 +225,47 @@ class CardScanner:
                 buf.append(data)
 
     def _image(self, raw_attrs: str) -> None:
-        if not self.stack or IMAGE_CLASS not in self.stack[-1].classes:
+        if not self.known:
             return
-        holders = [el.card for el in self.stack[:-1] if el.card is not None]
-        if not holders:
+        parent = self.known[-1]
+        if parent.depth != len(self.tags) - 1 or IMAGE_CLASS not in parent.classes:
             return
-        src = _attributes(raw_attrs).get("src")
         # The image element must lie inside the card, so the card is a
         # strict ancestor of the img's parent.
-        for card in holders:
-            card.image_srcs.append(src)
+        holders = [el.card for el in self.known[:-1] if el.card is not None]
+        if holders:
+            src = _attribute(raw_attrs, "src")
+            for card in holders:
+                card.image_srcs.append(src)
 
     def feed(self, doc: str) -> None:
-        pos, n = 0, len(doc)
-        while pos < n:
-            lt = doc.find("<", pos)
-            if lt < 0:
-                self.text(doc[pos:])
-                return
-            if lt > pos:
-                self.text(doc[pos:lt])
-            m = _MARKUP.match(doc, lt)
-            if m is None:
-                if _UNENDED.match(doc, lt):
-                    return
-                self.text("<")
-                pos = lt + 1
-                continue
+        pos = 0
+        while m := _MARKUP.search(doc, pos):
+            if self._active:
+                self.text(doc[pos:m.start()])
             pos = m.end()
-            if m.group("end") is not None:
-                self.end(m.group("end").lower())
-            elif m.group("start") is not None:
-                tag = m.group("start").lower()
-                self.start(tag, m.group("attrs"))
+            end, start, classes, attrs, text, unended = m.groups()
+            if end:
+                self.end(end.lower())
+            elif start:
+                tag = start.lower()
+                self.start(tag, classes, attrs)
                 if tag in _RAW_TEXT:
+                    pos = m.end("attrs") + 1
                     close = re.compile(rf"</{tag}[\s/>]", re.I).search(doc, pos)
-                    stop = close.start() if close else n
+                    stop = close.start() if close else len(doc)
                     self.text(doc[pos:stop], decode=_RAW_TEXT[tag])
                     if close is None:
                         return
                     pos = doc.find(">", close.start())
-                    pos = n if pos < 0 else pos + 1
+                    pos = len(doc) if pos < 0 else pos + 1
+                    self.end(tag)
+                elif text is not None:
+                    self.text(text)
                     self.end(tag)
+            elif unended:
+                return  # the rest of the page belongs to it
+        self.text(doc[pos:])
 
 
 def scan_cards(html: str | None) -> list[dict]:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pages import EMPTY_PAGE, capture, captures_df, card_html, page_html
+from shelftrack.functions import html_cards
 from shelftrack.functions.html_cards import scan_cards
 from shelftrack.functions.text import js_number, js_trim
 from shelftrack.operators import extract as ex
@@ -109,6 +110,33 @@ def test_places_that_would_share_an_idx_fail(spark):
         place.withColumn("pos", F.lit(1000)).select(ex.sighting_idx()).collect()
 
 
+def test_only_cards_have_all_their_attributes_read(monkeypatch):
+    """A page has many more elements than cards, and most of their attributes say nothing about a card."""
+    read, every = [], html_cards._attributes
+    monkeypatch.setattr(html_cards, "_attributes", lambda raw: read.append(raw) or every(raw))
+    assert len(scan_cards(page_html([card_html("1", "a", "1"), card_html("2", "b", "2")]))) == 2
+    assert len(read) == 2
+
+
+@pytest.mark.parametrize("element,title", [
+    ('<i title="x" class="name">A</i>', "A"),
+    ('<i class="n&#97;me">A</i>', "A"),
+    ('<i class="x" class="name">A</i>', ""),
+    ('<I CLASS="name">A</I>B', "A"),
+    ('<i class="name">A</I>B', "A"),
+    ('<i class="name">A</i >B', "A"),
+    ('<i class="name">A &lt; B < C &amp</i>', "A < B < C &"),
+    ('<i class="name">A<b>B</i>C</b>', "AB"),
+    ('<p class="name">A<p>B', "A"),
+    ('<br class="name">A</br>', ""),
+    ('<i class="name">A<b', "A"),
+])
+def test_class_and_end_of_an_element_however_written(element, title):
+    # All markup here is made up for the test.
+    (card,) = scan_cards(f'<div class="baby-product-link" data-item-id="1">{element}')
+    assert card["title_text"] == title and card["item_id"] == "1"
+
+
 def test_nested_image_does_not_count():
     cards = scan_cards(card_html("7", "t", "1", image_kind="nested") + card_html("8", "t", "1", image_kind="none"))
     assert [c["image_srcs"] for c in cards] == [[], []]
